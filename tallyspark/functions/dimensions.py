@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # An attribute function gets the field value and the as-of date text (yyyyMMdd).
 AttributeFn = Callable[[Column, Column], Column]
 
-EMPTY = F.lit("")
-
 
 def yyyymmdd(c: Column) -> Column:
     """The first eight characters, when they are digits; null otherwise."""
@@ -37,7 +35,7 @@ def valid_day_text(c: Column) -> Column:
 
 
 def _or_empty(valid: Column, value: Column) -> Column:
-    return F.when(valid.isNotNull(), value).otherwise(EMPTY)
+    return F.when(valid.isNotNull(), value).otherwise(F.lit(""))
 
 
 # --- date (class Dttm) ---------------------------------------------------------
@@ -117,7 +115,7 @@ def area_county(c: Column, as_of: Column | None = None) -> Column:
 
 def code_value(c: Column, as_of: Column | None = None) -> Column:
     """The code as text, unchanged; '' for null."""
-    return F.coalesce(c.cast("string"), EMPTY)
+    return F.coalesce(c.cast("string"), F.lit(""))
 
 
 @dataclass(frozen=True)

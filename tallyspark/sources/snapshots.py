@@ -26,10 +26,14 @@ def extract_scan(spark: SparkSession, path: str, tenant: str, work_date: str) ->
 def write_snapshots(df: DataFrame, path: str, scope: Sequence[str] = SNAPSHOT_SCOPE) -> None:
     """Write every snapshot in ``df``, replacing just the snapshots it contains.
 
-    Dynamic partition overwrite leaves every other tenant and date untouched.
+    Dynamic partition overwrite leaves every other tenant and date untouched. The
+    rebalance hint clusters rows by snapshot before the write, so each snapshot gets
+    few files; adaptive execution splits a skewed snapshot (the largest tenant) over
+    several tasks and merges small ones.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *scope)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*scope)
         .parquet(path)
