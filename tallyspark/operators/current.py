@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def current_rows(df: DataFrame, keys: Sequence[str], loaded_at: str = "loaded_at") -> DataFrame:
-    """One row per key: the row with the greatest ``loaded_at``.
+def current_rows(
+    df: DataFrame, keys: Sequence[str], loaded_at: str = "loaded_at", latest: bool = True
+) -> DataFrame:
+    """One row per key: the row with the greatest ``loaded_at`` (the smallest with ``latest=False``).
 
     Rows equal in key and load time are copies, so taking the greatest
     ``(loaded_at, other columns)`` struct is deterministic.
     """
     others = [c for c in df.columns if c not in keys and c != loaded_at]
-    latest = F.max(F.struct(F.col(loaded_at), *[F.col(c) for c in others])).alias("_latest")
+    pick = F.max if latest else F.min
+    latest = pick(F.struct(F.col(loaded_at), *[F.col(c) for c in others])).alias("_latest")
     picked = df.groupBy(*keys).agg(latest)
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in [loaded_at, *others]]).select(
         *df.columns

@@ -322,3 +322,11 @@ def carry_forward_open_items(spark: SparkSession, data_dir: str, periods=CARRY_P
     schema = "source_file string, source_row int, order_key string, month string, period string"
     out = spark.read.schema(schema).option("basePath", store).parquet(store)
     return out.select("period", "source_file", "source_row", "order_key")
+
+
+def approx_distinct_orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct orders shipped per supplier (HyperLogLog++, 1% relative error)."""
+    ship = _lines(spark, data_dir, L.SHIP)
+    return ship.groupBy("supplier").agg(
+        F.approx_count_distinct("order_key", 0.01).cast("double").alias("orders_est")
+    )

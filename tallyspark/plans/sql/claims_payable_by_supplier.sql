@@ -5,7 +5,7 @@ WITH f AS (
          string_split(path, '/')[-1] AS file_name
   FROM ledger_files),
 rf AS (
-  SELECT *, list_position(list_transform(header, h -> coalesce(regexp_matches(h, '订单号|订单编号'), false)), true) AS key_position
+  SELECT *, list_position(list_transform(header, lambda h: coalesce(regexp_matches(h, '订单号|订单编号'), false)), true) AS key_position
   FROM f
   WHERE regexp_extract(file_name, '\.([^.]*)$', 1) IN ('csv', 'xls', 'xlsx')
     AND strpos(split_part(file_name, '.', 1), '~') = 0
