@@ -93,19 +93,27 @@ def _int_list(value: str) -> list[int]:
 
 
 def calendar_predicate_sql(p: Predicate, date_col: str = "work_date") -> str:
-    """SQL text of one calendar filter on a date column."""
-    attr = calendar_attribute_sql(p.field.strip(), date_col)
-    op = p.op.strip().lower()
-    values = _int_list(p.value)
+    """SQL text of one calendar filter on a date column.
+
+    A filter on an unknown attribute, with an unknown or missing operator, or with
+    a value that is not a list of integers chooses no date.
+    """
+    field = (p.field or "").strip()
+    op = (p.op or "").strip().lower()
+    if field not in CALENDAR_ATTRIBUTES or op not in ("=", "!=", "in", "notin"):
+        return "(false)"
+    try:
+        values = _int_list(p.value)
+    except ValueError:
+        return "(false)"
+    attr = calendar_attribute_sql(field, date_col)
     if op == "=":
         return f"({attr} = {values[0]})"
     if op == "!=":
         return f"({attr} != {values[0]})"
     if op == "in":
         return f"({attr} IN ({', '.join(map(str, values))}))"
-    if op == "notin":
-        return f"({attr} NOT IN ({', '.join(map(str, values))}))"
-    raise ValueError(f"unknown calendar operator {p.op!r}")
+    return f"({attr} NOT IN ({', '.join(map(str, values))}))"
 
 
 def calendar_filter(filter_exp: str, predicates: dict[str, Predicate], date_col: str = "work_date") -> Column:
@@ -135,5 +143,5 @@ def period_label(predicates) -> str:
     slots = []
     for attr in PERIOD_SLOTS:
         p = by_field.get(attr)
-        slots.append("x" if p is None else f"{p.field}{p.op}{p.value}")
+        slots.append("x" if p is None else f"{p.field}{p.op or ''}{p.value or ''}")
     return "-".join(slots)

@@ -136,29 +136,35 @@ def _period_store(result: DataFrame, path: str, label: str) -> DataFrame:
     return back.where(F.col("period") == label)
 
 
+DECEMBER_2024 = (Predicate("m_dec", "month", "=", "12"), Predicate("y_2024", "year", "=", "2024"))
+POSITIVE_BALANCE_BY_PRODUCT_TYPE = Metric(
+    "0101", "bal_by_prd_type", DAILY, "w_dept_acc", "f_pos", ("prd_type.value",), (("bal", "sum"),),
+    (Predicate("f_pos", "bal", ">", "0"),),
+)
+DECEMBER_AVERAGE_BY_PRODUCT_TYPE = Metric(
+    "0101", "bal_by_prd_type_dec", PERIOD, "bal_by_prd_type", "m_dec&y_2024", ("prd_type_value",), (("bal", "avg"),),
+    DECEMBER_2024,
+)
+
+
 def december_average_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant 0101's December 2024 average of daily positive balance by product type.
 
     The daily metric is stored per date; the period metric reads only the December
-    folders of it and is stored under its period label.
+    folders of it (a partition filter) and is stored under its period label.
     """
-    metrics = {(m.tenant, m.name): m for m in _definitions(spark, data_dir)}
-    period = metrics[("0101", "bal_by_prd_type_dec")]
-    daily = metrics[(period.tenant, period.source)]
+    daily, period = POSITIVE_BALANCE_BY_PRODUCT_TYPE, DECEMBER_AVERAGE_BY_PRODUCT_TYPE
     run = new_run_dir(spark, "period")
     accounts = account_fact(spark, data_dir).where(F.col("tenant") == period.tenant)
     wide = wide_account(accounts, None, product_fact(spark, data_dir))
-    stored = run_metric_batch({WIDE_ACCOUNT: wide}, [daily], f"{run}/metrics")
-    _, path = stored[0]
     daily_result = base_metric(wide, daily)
+    path = f"{run}/metrics/{daily.name}"
+    S.write_snapshots(daily_result, path)
     daily_back = S.read_store(spark, path, schema_of(daily_result))
     result = period_metric(daily_back.where(F.col("tenant") == period.tenant), period)
     return _period_store(result, f"{run}/periods/{period.name}", period_label(period.predicates))
 
 
-DECEMBER_2024 = (Predicate("m_dec", "month", "=", "12"), Predicate("y_2024", "year", "=", "2024"))
-
-
 def day_to_month_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sex group's balance on 2024-12-31 over its December 2024 average daily balance.
 

@@ -151,8 +151,11 @@ def build_metrics(
             continue
         seen.add(key)
         frows = sorted(by_metric_fields.get(key, []), key=lambda r: r.field_name)
-        dims = tuple(r.field_name for r in frows if not (r.api_name or "").strip())
-        measures = tuple((r.field_name, r.api_name.strip()) for r in frows if (r.api_name or "").strip())
+        # Repeated field rows count once.
+        dims = tuple(dict.fromkeys(r.field_name for r in frows if not (r.api_name or "").strip()))
+        measures = tuple(
+            dict.fromkeys((r.field_name, r.api_name.strip()) for r in frows if (r.api_name or "").strip())
+        )
         preds = tuple(
             Predicate(r.filter_name, r.field_name, r.oper_name or "", r.oper_value or "")
             for r in sorted(by_metric_filters.get(key, []), key=lambda r: r.filter_name)
