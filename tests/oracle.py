@@ -27,10 +27,22 @@ def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
+    """Rows of a Spark result; a map becomes its entries sorted by key."""
+    return [tuple(_norm_spark(v) for v in row) for row in df.collect()]
+
+
+def _norm_spark(v):
+    if isinstance(v, dict):
+        return tuple((k, _norm_spark(x)) for k, x in sorted(v.items(), key=lambda kv: kv[0]))
+    if hasattr(v, "asDict"):
+        return tuple(_norm_spark(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_spark(x) for x in v)
+    return _norm(v)
 
 
 def _norm(v):
+    """DuckDB values: a struct (dict) becomes its values in field order."""
     if v is None:
         return None
     if isinstance(v, dict):
