@@ -56,8 +56,12 @@ def replace_snapshot(df: DataFrame, path: str, values: dict[str, str]) -> None:
     df.drop(*values.keys()).write.mode("overwrite").parquet(snapshot_dir(path, values))
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
+def read_store(
+    spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Read a partitioned store with its declared schema (partition columns included)."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*(columns or schema.fieldNames()))
 
