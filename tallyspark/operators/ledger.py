@@ -180,7 +180,7 @@ def payable_claims(claim_lines: DataFrame) -> DataFrame:
 
 def claims_with_supplier(claim_lines: DataFrame, ship_lines: DataFrame) -> DataFrame:
     """Payable claims with the supplier that first shipped their order (null when none)."""
-    return lookup(payable_claims(claim_lines), first_supplier(ship_lines))
+    return lookup(payable_claims(claim_lines.drop("supplier")), first_supplier(ship_lines))
 
 
 def unsettled(ship_lines: DataFrame, settle_lines: DataFrame) -> DataFrame:
