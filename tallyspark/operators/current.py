@@ -2,15 +2,16 @@
 
 An extract may land the same snapshot more than once: exact repeats, and late
 restated loads. For each key only the rows with the latest load time count, and
-exact repeats count once. This is one aggregation on the key with a partial
-(map-side) step, so repeats are collapsed before the shuffle.
+exact repeats count once. This is one window ranking on the key whose rank-one
+filter Spark applies on each task before the shuffle, so repeats are collapsed
+before data moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,16 +20,14 @@ def current_rows(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``loaded_at`` (the smallest with ``latest=False``).
 
-    Rows equal in key and load time are copies, so taking the greatest
-    ``(loaded_at, other columns)`` struct is deterministic.
+    Rows equal in key and load time are copies, so any one of them may stand for
+    the key. The rank-one filter over the key window is planned with a group limit
+    below the shuffle, so each task keeps one row per key before exchanging data.
     """
-    others = [c for c in df.columns if c not in keys and c != loaded_at]
-    pick = F.max if latest else F.min
-    latest = pick(F.struct(F.col(loaded_at), *[F.col(c) for c in others])).alias("_latest")
-    picked = df.groupBy(*keys).agg(latest)
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in [loaded_at, *others]]).select(
-        *df.columns
-    )
+    order = F.col(loaded_at).desc() if latest else F.col(loaded_at).asc()
+    window = Window.partitionBy(*keys).orderBy(order)
+    ranked = df.withColumn("_rank", F.row_number().over(window))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def load_history(df: DataFrame, keys: Sequence[str], value: str, loaded_at: str = "loaded_at") -> DataFrame:
