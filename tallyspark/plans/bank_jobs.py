@@ -368,10 +368,7 @@ def max_daily_balance_second_half(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _sex_metrics(spark: SparkSession, data_dir: str, dates: list[str] | None = None):
-    accounts = account_fact(spark, data_dir)
-    if dates is not None:
-        accounts = accounts.where(F.col("work_date").isin([F.to_date(F.lit(d), "yyyyMMdd") for d in dates]))
-    wide = wide_account(accounts, customer_fact(spark, data_dir), None)
+    wide = wide_account(account_fact(spark, data_dir, dates), customer_fact(spark, data_dir, dates), None)
     m1 = Metric("*", "bal_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("bal", "sum"),))
     m2 = Metric("*", "acc_cnt_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("acc_no", "count"),))
     return base_metric(wide, m1), base_metric(wide, m2)
@@ -398,7 +395,9 @@ def _at(df: DataFrame, work_date: str) -> DataFrame:
 
 def month_over_month_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of positive balances by product type, 2024-12-31 against 2024-11-30."""
-    daily = positive_balance_by_product_type(spark, data_dir)
+    dates = ["20241231", "20241130"]
+    wide = wide_account(account_fact(spark, data_dir, dates), None, product_fact(spark, data_dir, dates))
+    daily = base_metric(wide, POSITIVE_BALANCE_BY_PRODUCT_TYPE)
     dims = ["tenant", "prd_type_value"]
     return composite(
         {"cur": _at(daily, "20241231"), "prev": _at(daily, "20241130")},
@@ -409,10 +408,8 @@ def month_over_month_by_product_type(spark: SparkSession, data_dir: str) -> Data
 
 def year_over_year_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance by customer province, November 2024 month-end against November 2023."""
-    accounts = account_fact(spark, data_dir).where(
-        F.col("work_date").isin(F.to_date(F.lit("20241130"), "yyyyMMdd"), F.to_date(F.lit("20231130"), "yyyyMMdd"))
-    )
-    wide = wide_account(accounts, customer_fact(spark, data_dir), None).withColumn(
+    dates = ["20241130", "20231130"]
+    wide = wide_account(account_fact(spark, data_dir, dates), customer_fact(spark, data_dir, dates), None).withColumn(
         "province",
         F.when(F.col("org").isNotNull(), DEFAULT_DIMENSIONS.get("Area").expand(F.col("org.value")).getField("province")),
     )

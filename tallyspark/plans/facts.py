@@ -9,6 +9,8 @@ product facts, which the wide account fact joins within the same tenant and date
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -101,16 +103,26 @@ def load_fact(
     )
 
 
-def account_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_fact(table(spark, data_dir, "acct_snap"), ACCOUNT, ACCOUNT_MAPPING)
+def extract(spark: SparkSession, data_dir: str, name: str, work_dates: Sequence[str] | None = None) -> DataFrame:
+    """A staged extract, optionally only some business dates (yyyyMMdd).
+
+    The date filter is on the stored text column, so it reaches the Parquet reader
+    and skips row groups of other dates before any deduplication.
+    """
+    df = table(spark, data_dir, name)
+    return df if work_dates is None else df.where(F.col("work_date").isin(list(work_dates)))
+
+
+def account_fact(spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None) -> DataFrame:
+    return load_fact(extract(spark, data_dir, "acct_snap", work_dates), ACCOUNT, ACCOUNT_MAPPING)
 
 
-def customer_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_fact(table(spark, data_dir, "cust_snap"), CUSTOMER, CUSTOMER_MAPPING)
+def customer_fact(spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None) -> DataFrame:
+    return load_fact(extract(spark, data_dir, "cust_snap", work_dates), CUSTOMER, CUSTOMER_MAPPING)
 
 
-def product_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_fact(table(spark, data_dir, "prd_snap"), PRODUCT, PRODUCT_MAPPING)
+def product_fact(spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None) -> DataFrame:
+    return load_fact(extract(spark, data_dir, "prd_snap", work_dates), PRODUCT, PRODUCT_MAPPING)
 
 
 def wide_account(
