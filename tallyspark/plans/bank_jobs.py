@@ -7,7 +7,7 @@ checkpoint location and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dimensions import DEFAULT_DIMENSIONS, born_before_1970, decade
@@ -447,3 +447,49 @@ def demand_balance_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
         (Predicate("f_pos", "bal", ">", "0"), Predicate("f_demand", "dh_flag.value", "=", "'1'")),
     )
     return base_metric(wide, metric)
+
+
+def account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant and snapshot date: accounts held, opened and closed since the previous snapshot.
+
+    Snapshot dates are numbered per tenant (a small window over the distinct dates,
+    broadcast back). Each account's presence is then ordered by that number in a
+    window per account, which holds at most one row per snapshot date: a gap
+    before a presence is an opening, a gap after one is a closing at the next
+    snapshot. The first snapshot of a tenant has no previous one, so its opened and
+    closed counts are null.
+    """
+    keys = table(spark, data_dir, "acct_snap").select("tenant", "work_date", "acc_no").distinct()
+    dates = keys.select("tenant", "work_date").distinct()
+    numbered = dates.withColumn(
+        "idx", F.dense_rank().over(Window.partitionBy("tenant").orderBy("work_date"))
+    ).withColumn("last_idx", F.max("idx").over(Window.partitionBy("tenant")))
+    held = keys.join(numbered, ["tenant", "work_date"])
+    per_account = Window.partitionBy("tenant", "acc_no").orderBy("idx")
+    marked = held.select(
+        "tenant",
+        "idx",
+        "last_idx",
+        ((F.col("idx") > 1) & F.coalesce(F.lag("idx").over(per_account) != F.col("idx") - 1, F.lit(True))).alias("opened"),
+        (
+            (F.col("idx") < F.col("last_idx"))
+            & F.coalesce(F.lead("idx").over(per_account) != F.col("idx") + 1, F.lit(True))
+        ).alias("closes_next"),
+    )
+    held_counts = marked.groupBy("tenant", "idx").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if("opened").alias("opened")
+    )
+    closed = (
+        marked.where("closes_next")
+        .groupBy("tenant", (F.col("idx") + 1).alias("idx"))
+        .agg(F.count(F.lit(1)).alias("closed"))
+    )
+    out = numbered.join(held_counts, ["tenant", "idx"]).join(closed, ["tenant", "idx"], "left")
+    first = F.col("idx") == 1
+    return out.select(
+        "tenant",
+        F.to_date("work_date", "yyyyMMdd").alias("work_date"),
+        "accounts",
+        F.when(~first, F.col("opened")).alias("opened"),
+        F.when(~first, F.coalesce(F.col("closed"), F.lit(0))).cast("bigint").alias("closed"),
+    )
