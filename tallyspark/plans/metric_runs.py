@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyspark.functions.predicates import period_label
 from tallyspark.operators.composite import composite
 from tallyspark.operators.current import current_rows
-from tallyspark.operators.metrics import base_metric, period_metric
+from tallyspark.operators.metrics import base_metric, metric_condition, period_metric
 from tallyspark.plans.facts import (
     ACCOUNT,
     CUSTOMER,
@@ -37,7 +37,7 @@ from tallyspark.plans.facts import (
 )
 from tallyspark.session import new_run_dir
 from tallyspark.sources import snapshots as S
-from tallyspark.specs import DAILY, PERIOD, Metric, Predicate, metrics_from_tables
+from tallyspark.specs import DAILY, PERIOD, Metric, Predicate, metrics_from_tables, output_name
 
 
 def _definitions(spark: SparkSession, data_dir: str, metric_type: str | None = None) -> list[Metric]:
@@ -49,12 +49,88 @@ def _definitions(spark: SparkSession, data_dir: str, metric_type: str | None = N
     )
 
 
+# Aggregates the single-pass batch computes from (sum, count, min, max) of a value.
+_ONE_PASS = {"sum", "avg", "mean", "count", "min", "max"}
+
+
+def _one_pass(m: Metric) -> bool:
+    return bool(m.measures) and all(fn.strip().lower() in _ONE_PASS for _, fn in m.measures)
+
+
+def one_pass_metrics(source: DataFrame, metrics: Sequence[Metric], scope: Sequence[str] = ("tenant", "work_date")) -> DataFrame:
+    """All given metrics of one source in one scan and one shuffle.
+
+    Each source row becomes one entry per (metric, measure) whose tenant and filter
+    it passes (a global metric takes every row of its tenant, so each date keeps
+    its row). Entries are grouped by scope, metric, measure and the metric's
+    dimension values (as text), with sum, count, min and max of the value; the
+    partial aggregation collapses them on each task before the shuffle.
+    Output: scope, ``metric`` (index in ``metrics``), ``measure``, ``dims``
+    (array of text), ``n``, ``total``, ``low``, ``high``.
+    """
+    entries = []
+    for i, m in enumerate(metrics):
+        cond = metric_condition(m)
+        tenant_ok = F.col("tenant") == F.lit(m.tenant)
+        passes = tenant_ok if cond is None else tenant_ok & F.coalesce(cond, F.lit(False))
+        keep = tenant_ok if not m.dimensions else passes
+        dims = F.array(*[F.col(d.strip()).cast("string") for d in m.dimensions]) if m.dimensions else F.array().cast("array<string>")
+        for j, (f, fn) in enumerate(m.measures):
+            value = F.col(f.strip())
+            value = F.when(value.isNotNull(), F.lit(1.0)) if fn.strip().lower() == "count" else value.cast("double")
+            if not m.dimensions and cond is not None:
+                value = F.when(passes, value)
+            entry = F.struct(F.lit(i).alias("metric"), F.lit(j).alias("measure"), dims.alias("dims"), value.alias("value"))
+            entries.append(F.when(keep, entry))
+    exploded = source.select(*scope, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return exploded.groupBy(*scope, "e.metric", "e.measure", "e.dims").agg(
+        F.count("e.value").alias("n"),
+        F.sum("e.value").alias("total"),
+        F.min("e.value").alias("low"),
+        F.max("e.value").alias("high"),
+    )
+
+
+def _typed(long: DataFrame, source: DataFrame, i: int, m: Metric, scope: Sequence[str]) -> DataFrame:
+    """One metric's rows of the single-pass result, with its own columns and types."""
+    rows = long.where(F.col("metric") == i)
+    dim_types = {d: source.select(F.col(d.strip())).schema.fields[0].dataType for d in m.dimensions}
+    measures = []
+    for j, (f, fn) in enumerate(m.measures):
+        fn = fn.strip().lower()
+        pick = {
+            "sum": F.col("total"),
+            "count": F.coalesce(F.col("total"), F.lit(0.0)).cast("bigint"),
+            "min": F.col("low"),
+            "max": F.col("high"),
+        }.get(fn, F.col("total") / F.col("n"))
+        measures.append(F.max(F.when(F.col("measure") == j, pick)).alias(output_name(f)))
+    wide = rows.groupBy(*scope, "dims").agg(*measures)
+    source_types = dict(source.dtypes)
+    out = wide.select(
+        *scope,
+        *[F.col("dims")[k].cast(dim_types[d]).alias(output_name(d)) for k, d in enumerate(m.dimensions)],
+        *[output_name(f) for f, _ in m.measures],
+    )
+    # Measures keep the type a direct aggregate would give: sums and extremes of the field's type.
+    casts = []
+    for f, fn in m.measures:
+        t = source_types.get(f.strip())
+        name = output_name(f)
+        if fn.strip().lower() in ("min", "max", "sum") and t in ("int", "bigint", "smallint"):
+            casts.append(F.col(name).cast("bigint" if fn.strip().lower() == "sum" else t).alias(name))
+        else:
+            casts.append(F.col(name))
+    return out.select(*scope, *[output_name(d) for d in m.dimensions], *casts)
+
+
 def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], root: str) -> list[tuple[Metric, str]]:
     """Compute and store daily metrics, reading each source once.
 
-    Metrics are grouped by source; a source used by several metrics is persisted
-    (memory, spilling to disk) so its scan and joins run once, and released after
-    its metrics are stored. Each metric is stored per tenant and date under
+    Per source, metrics whose aggregates are sum, avg, count, min or max are
+    computed together by :func:`one_pass_metrics`; that small result is kept in
+    memory while each metric is written. Other metrics (detail metrics, other
+    aggregates) run on their own. Each metric is stored per tenant and date under
     ``root/<metric>``. A metric naming a field its source lacks is skipped; it is
     absent from the returned list.
     """
@@ -63,27 +139,36 @@ def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], r
         if m.type == DAILY:
             by_source.setdefault(m.source, []).append(m)
     stored = []
+    scope = ("tenant", "work_date")
     for source, ms in by_source.items():
         if source not in sources:
             continue
         df = sources[source]
-        shared = len(ms) > 1
-        if shared:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for m in ms:
-                try:
-                    result = base_metric(df.where(F.col("tenant") == m.tenant), m)
-                except AnalysisException:
-                    # A field the source does not have (for instance an attribute of
-                    # another dimension class): the metric cannot run on this source.
-                    continue
-                path = f"{root}/{m.name}"
-                S.write_snapshots(result, path)
-                stored.append((m, path))
-        finally:
-            if shared:
-                df.unpersist()
+        runnable = []
+        for m in ms:
+            try:
+                base_metric(df.where(F.col("tenant") == m.tenant), m)
+            except AnalysisException:
+                # A field the source does not have (for instance an attribute of
+                # another dimension class): the metric cannot run on this source.
+                continue
+            runnable.append(m)
+        together = [m for m in runnable if _one_pass(m)]
+        if together:
+            long = one_pass_metrics(df, together, scope).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for i, m in enumerate(together):
+                    path = f"{root}/{m.name}"
+                    S.write_snapshots(_typed(long, df, i, m, scope), path)
+                    stored.append((m, path))
+            finally:
+                long.unpersist()
+        for m in runnable:
+            if m in together:
+                continue
+            path = f"{root}/{m.name}"
+            S.write_snapshots(base_metric(df.where(F.col("tenant") == m.tenant), m), path)
+            stored.append((m, path))
     return stored
 
 

@@ -102,3 +102,19 @@ def test_matched_plus_unmatched_lines_equal_all_lines(spark, small):
     ship, settle = L.ledger_lines(files, lines, L.SHIP), L.ledger_lines(files, lines, L.SETTLE)
     flagged = L.flag_matched(ship, L.distinct_keys(settle), flag="settled")
     assert flagged.where("settled").count() + L.unsettled(ship, settle).count() == ship.count()
+
+
+def test_single_pass_batch_stores_what_each_metric_computes_alone(spark, small):
+    from tallyspark.operators.metrics import base_metric
+    from tallyspark.plans import metric_runs
+    from tallyspark.specs import DAILY
+
+    sources = metric_runs._sources(facts.account_fact(spark, small), facts.customer_fact(spark, small), facts.product_fact(spark, small))
+    metrics = metric_runs._definitions(spark, small, DAILY)
+    stored = metric_runs.run_metric_batch(sources, metrics, f"{_scratch()}/metrics")
+    assert len(stored) >= 7
+    for m, path in stored:
+        direct = base_metric(sources[m.source].where(F.col("tenant") == m.tenant), m)
+        back = S.read_store(spark, path, facts.schema_of(direct)).where(F.col("tenant") == m.tenant)
+        ok, msg = same_rows(spark_rows(back.select(*direct.columns)), spark_rows(direct))
+        assert ok, f"{m.name}: {msg}"
