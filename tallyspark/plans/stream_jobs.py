@@ -8,6 +8,7 @@ checkpoint would resume where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import ledger as L
 from tallyspark.session import new_run_dir
@@ -21,17 +22,19 @@ UNSETTLED_COLUMNS = ("source_file", "source_row", "order_key", "cells")
 CLAIMS_COLUMNS = ("source_file", "source_row", "order_key", "refund", "compensation", "supplier")
 
 
-def unsettled_report(files: DataFrame, lines: DataFrame) -> DataFrame:
-    ship = L.ledger_lines(files, lines, L.SHIP)
-    settle = L.ledger_lines(files, lines, L.SETTLE)
-    return L.unsettled(ship, settle).select(*UNSETTLED_COLUMNS)
+def _with_key(keyed: DataFrame, ledger: str) -> DataFrame:
+    return keyed.where((F.col("ledger") == ledger) & F.col("key_position").isNotNull())
 
 
-def claims_report(files: DataFrame, lines: DataFrame) -> DataFrame:
-    claims = L.ledger_lines(files, lines, L.CLAIMS, require_key=False)
-    ship = L.ledger_lines(files, lines, L.SHIP)
-    payable = L.payable_claims(claims).select("source_file", "source_row", "order_key", "refund", "compensation")
-    return L.lookup(payable, L.first_supplier(ship)).select(*CLAIMS_COLUMNS)
+def unsettled_report(keyed: DataFrame) -> DataFrame:
+    """Unsettled shipment lines among keyed ledger lines."""
+    return L.unsettled(_with_key(keyed, L.SHIP), _with_key(keyed, L.SETTLE)).select(*UNSETTLED_COLUMNS)
+
+
+def claims_report(keyed: DataFrame) -> DataFrame:
+    """Payable claims with their first shipper among keyed ledger lines."""
+    claims = keyed.where(F.col("ledger") == L.CLAIMS)
+    return L.claims_with_supplier(claims, _with_key(keyed, L.SHIP)).select(*CLAIMS_COLUMNS)
 
 
 def daily_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
