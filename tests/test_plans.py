@@ -38,3 +38,12 @@ def test_reconciliation_needs_no_python_and_prunes_columns(spark, small):
     plan = _plan(ledger_jobs.unsettled_shipments(spark, small))
     assert "EvalPython" not in plan
     assert "ReadSchema: struct<path:string,header:array<string>>" in plan
+
+
+def test_attribute_filters_reach_the_stored_fact_scan(spark, small, tmp_path):
+    wide = facts.wide_account_fact(spark, small)
+    store = str(tmp_path / "wide")
+    S.write_snapshots(wide, store)
+    back = S.read_store(spark, store, facts.schema_of(wide))
+    plan = _plan(back.where(F.col("birth.years").isin("1", "2", "5") & (F.col("data_dttm.month") == "12")))
+    assert "birth.years" in plan.split("PushedFilters:")[1].split("]")[0]
