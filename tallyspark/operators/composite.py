@@ -47,7 +47,10 @@ def evaluate_formulas(
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.ansi.enabled", "false")
     src = lenient.table(f"global_temp.{view}")
-    return src.select(*dimensions, *[F.expr(f).alias(n) for n, f in formulas])
+    out = src.select(*dimensions, *[F.expr(f).alias(n) for n, f in formulas])
+    # The result is analysed, so the view is no longer needed.
+    lenient.catalog.dropGlobalTempView(view)
+    return out
 
 
 def composite(
