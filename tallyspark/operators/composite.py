@@ -21,7 +21,8 @@ def align_metrics(inputs: Mapping[str, DataFrame], dimensions: Sequence[str]) ->
     """Inner-join the inputs on ``dimensions``.
 
     Each input's other columns are nested in a struct named by its alias, so the
-    result has the dimensions and one struct per alias (``m1.bal``).
+    result has the dimensions and one struct per alias (``m1.bal``). Groups with a
+    null dimension drop out, also when there is a single input.
     """
     dims = list(dimensions)
     joined = None
@@ -30,7 +31,7 @@ def align_metrics(inputs: Mapping[str, DataFrame], dimensions: Sequence[str]) ->
         if missing:
             raise ValueError(f"input {alias} lacks dimensions {missing}")
         extra = [c for c in df.columns if c not in dims]
-        nested = df.select(*dims, F.struct(*[F.col(c) for c in extra]).alias(alias))
+        nested = df.select(*dims, F.struct(*[F.col(c) for c in extra]).alias(alias)).dropna(subset=dims)
         joined = nested if joined is None else joined.join(nested, on=dims, how="inner")
     if joined is None:
         raise ValueError("a composite needs at least one input")

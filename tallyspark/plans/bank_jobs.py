@@ -367,26 +367,30 @@ def max_daily_balance_second_half(spark: SparkSession, data_dir: str) -> DataFra
     return period_metric(daily, metric)
 
 
-def _sex_metrics(spark: SparkSession, data_dir: str, dates: list[str] | None = None):
+def _balance_and_count_by_sex(spark: SparkSession, data_dir: str, dates: list[str] | None = None) -> DataFrame:
+    """Sum of balance and count of accounts per tenant, date and customer sex value.
+
+    Both measures group the same rows by the same dimension with no filter, so they
+    are one aggregation over one scan instead of two metrics joined afterwards.
+    """
     wide = wide_account(account_fact(spark, data_dir, dates), customer_fact(spark, data_dir, dates), None)
-    m1 = Metric("*", "bal_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("bal", "sum"),))
-    m2 = Metric("*", "acc_cnt_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("acc_no", "count"),))
-    return base_metric(wide, m1), base_metric(wide, m2)
+    both = Metric("*", "bal_and_count_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("bal", "sum"), ("acc_no", "count")))
+    return base_metric(wide, both)
 
 
 def align_sex_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance total and account count per tenant and sex on 2024-12-31, aligned."""
-    m1, m2 = _sex_metrics(spark, data_dir, ["20241231"])
+    m = _balance_and_count_by_sex(spark, data_dir, ["20241231"])
     dims = ["tenant", "work_date", "sex_value"]
-    out = composite({"m1": m1, "m2": m2}, dims, [("bal", "m1.bal"), ("acc_no", "m2.acc_no")])
+    out = composite({"m": m}, dims, [("bal", "m.bal"), ("acc_no", "m.acc_no")])
     return out.select("tenant", "sex_value", "bal", "acc_no")
 
 
 def average_balance_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Composite m1.bal / m2.acc_no per tenant, date and sex."""
-    m1, m2 = _sex_metrics(spark, data_dir)
+    """Composite bal / acc_no (average balance per account) per tenant, date and sex."""
+    m = _balance_and_count_by_sex(spark, data_dir)
     dims = ["tenant", "work_date", "sex_value"]
-    return composite({"m1": m1, "m2": m2}, dims, [("avg_bal", "m1.bal / m2.acc_no")])
+    return composite({"m": m}, dims, [("avg_bal", "m.bal / m.acc_no")])
 
 
 def _at(df: DataFrame, work_date: str) -> DataFrame:
