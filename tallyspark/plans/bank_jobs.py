@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dimensions import DEFAULT_DIMENSIONS, born_before_1970, decade
+from tallyspark.functions.dimensions import DEFAULT_DIMENSIONS, born_before_1970, decade, valid_day_text
 from tallyspark.functions.predicates import calendar_filter, filter_names, predicate_sql
 from tallyspark.operators.composite import composite
+from tallyspark.operators.current import current_rows
 from tallyspark.operators.mapping import conform_schema, expand_dimensions, map_columns
 from tallyspark.operators.metrics import base_metric, metric_condition, period_metric
 from tallyspark.plans.facts import (
@@ -497,3 +498,27 @@ def account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~first, F.col("opened")).alias("opened"),
         F.when(~first, F.coalesce(F.col("closed"), F.lit(0))).cast("bigint").alias("closed"),
     )
+
+
+# Days without activity after which an account counts as dormant.
+DORMANT_AFTER_DAYS = 180
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, days: int = DORMANT_AFTER_DAYS) -> DataFrame:
+    """Per tenant and snapshot date: accounts, dormant accounts and their balance.
+
+    An account is dormant when its last activity (the date part of ``dttm``) lies
+    more than ``days`` days before the snapshot date. Accounts whose activity text is
+    not a valid date are counted apart as ``unknown_activity``.
+    """
+    cur = current_rows(table(spark, data_dir, "acct_snap"), ["tenant", "work_date", "acc_no"])
+    snapshot = F.to_date("work_date", "yyyyMMdd")
+    activity = F.try_to_date(valid_day_text(F.col("dttm")), "yyyyMMdd")
+    idle = F.datediff(snapshot, activity)
+    dormant = idle > days
+    return cur.groupBy("tenant", snapshot.alias("work_date")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(dormant).alias("dormant"),
+        F.sum(F.when(dormant, F.col("bal"))).alias("dormant_bal"),
+        F.count_if(activity.isNull()).alias("unknown_activity"),
+    )
