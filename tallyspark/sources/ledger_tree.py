@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.session import enable_legacy_charsets
+
 DECODED_SCHEMA = "path string, line_no int, cells array<string>, error string"
 SPREADSHEET_GLOB = "*.{csv,xls,xlsx,CSV,XLS,XLSX}"
 
@@ -204,6 +206,7 @@ def convert_to_csv(files: DataFrame, lines: DataFrame, out: str, encoding: str =
     pass through. Each source file gets its own output folder named after it, so
     outputs of two sources never overwrite each other. No index column is added.
     """
+    enable_legacy_charsets(files.sparkSession)
     name = F.element_at(F.split("path", "/"), -1)
     ext = F.lower(F.substring_index(name, ".", -1))
     converted = name.contains(".") & ext.isin("xls", "xlsx") & ~F.substring_index(name, ".", 1).contains("~")
@@ -227,6 +230,7 @@ def convert_to_csv(files: DataFrame, lines: DataFrame, out: str, encoding: str =
 
 def converted_file_rows(spark: SparkSession, out: str, encoding: str = "GB18030") -> DataFrame:
     """Per converted output file: its source file, whether it was converted, data lines."""
+    enable_legacy_charsets(spark)
     back = (
         spark.read.schema("text string, source_file string, converted boolean")
         .option("encoding", encoding)
