@@ -80,7 +80,3 @@ def period_metric(
         *scope, F.lit(label).alias("period"), *dims, *[output_name(f) for f, _ in metric.measures]
     )
 
-
-def calendar_dates(dates: DataFrame, metric: Metric, date_col: str = "work_date") -> DataFrame:
-    """The rows of ``dates`` whose date passes the metric's calendar filter."""
-    return dates.where(calendar_filter(metric.filter_exp, metric.predicate_map(), date_col))

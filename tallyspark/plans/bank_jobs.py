@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dimensions import DEFAULT_DIMENSIONS, born_before_1970, decade, valid_day_text
-from tallyspark.functions.predicates import calendar_filter, filter_names, predicate_sql
+from tallyspark.functions.predicates import calendar_filter, predicate_sql
 from tallyspark.operators.composite import composite
 from tallyspark.operators.current import current_rows
 from tallyspark.operators.mapping import conform_schema, expand_dimensions, map_columns
 from tallyspark.operators.metrics import base_metric, metric_condition, period_metric
 from tallyspark.plans.facts import (
     ACCOUNT,
-    ACCOUNT_MAPPING,
     CUSTOMER,
     CUSTOMER_MAPPING,
     PRODUCT,

@@ -69,9 +69,6 @@ PRODUCT_MAPPING = Mapping(
     (("prd_no", 1), ("prd_type", 2), ("dh_flag", 3), ("duration", 4), ("data_dttm", 5)),
 )
 
-FACTS = {f.name: f for f in (ACCOUNT, CUSTOMER, PRODUCT)}
-MAPPINGS = {m.fact: m for m in (ACCOUNT_MAPPING, CUSTOMER_MAPPING, PRODUCT_MAPPING)}
-EXTRACT_OF = {"f_dept_acc": "acct_snap", "f_cust_info": "cust_snap", "f_dept_prd": "prd_snap"}
 WIDE_ACCOUNT = "w_dept_acc"
 
 SCOPE = ("tenant", "work_date")

@@ -15,9 +15,6 @@ from tallyspark.operators import ledger as L
 from tallyspark.plans.facts import table
 from tallyspark.session import new_run_dir
 
-RESULT_KEYS = ("source_file", "source_row")
-
-
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, data_dir, "ledger_files"), table(spark, data_dir, "ledger_lines")
 

@@ -1,6 +1,5 @@
 """Laws that hold whatever the data: restarts, reruns, tenant isolation, row balance."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
