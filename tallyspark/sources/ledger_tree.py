@@ -229,13 +229,17 @@ def convert_to_csv(files: DataFrame, lines: DataFrame, out: str, encoding: str =
 
 
 def converted_file_rows(spark: SparkSession, out: str, encoding: str = "GB18030") -> DataFrame:
-    """Per converted output file: its source file, whether it was converted, data lines."""
+    """Per converted output file: its source file, whether it was converted, data lines.
+
+    Records are counted with the CSV parser in multi-line mode, so a quoted cell
+    holding a line break stays one record.
+    """
     enable_legacy_charsets(spark)
     back = (
-        spark.read.schema("text string, source_file string, converted boolean")
+        spark.read.schema("first string, source_file string, converted boolean")
         .option("encoding", encoding)
-        .option("sep", "\u0001")
-        .option("quote", "\u0000")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("basePath", out)
         .csv(out)
     )
