@@ -221,6 +221,12 @@ def _metric_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+# Row counts over these sources equal those over the source they map to: the wide
+# account fact has one row per account row and all of its columns, and the customer
+# sources are the same fact. Counting them together scans each extract once.
+_COUNT_SOURCE = {"f_dept_acc": "w_dept_acc", "f_cust_info": "w_cust_info"}
+
+
 def _per_source_counts(source: DataFrame, tests: list[tuple[tuple[str, ...], str, F.Column]], id_names) -> DataFrame:
     """Count rows passing each ``(ids, tenant, condition)`` per tenant and date in one pass."""
     aggs = [
@@ -250,7 +256,8 @@ def named_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     by_source: dict[str, list] = {}
     for m in metrics:
         for p in m.predicates:
-            by_source.setdefault(m.source, []).append(((m.tenant, m.name, p.name), m.tenant, F.expr(predicate_sql(p))))
+            source = _COUNT_SOURCE.get(m.source, m.source)
+            by_source.setdefault(source, []).append(((m.tenant, m.name, p.name), m.tenant, F.expr(predicate_sql(p))))
     for source, tests in by_source.items():
         counts = _per_source_counts(sources[source], tests, ("tenant_no", "index_name", "filter_name"))
         rows = counts.select(
@@ -270,7 +277,8 @@ def boolean_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     by_source: dict[str, list] = {}
     for m in _definitions(spark, data_dir, DAILY):
         cond = metric_condition(m)
-        by_source.setdefault(m.source, []).append(((m.tenant, m.name), m.tenant, F.lit(True) if cond is None else cond))
+        source = _COUNT_SOURCE.get(m.source, m.source)
+        by_source.setdefault(source, []).append(((m.tenant, m.name), m.tenant, F.lit(True) if cond is None else cond))
     out = None
     for source, tests in by_source.items():
         counts = _per_source_counts(sources[source], tests, ("tenant_no", "index_name"))
