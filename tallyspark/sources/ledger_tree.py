@@ -181,7 +181,7 @@ def fields_by_header(files: DataFrame, lines: DataFrame) -> DataFrame:
 def header_audit(files: DataFrame) -> DataFrame:
     """Column names of every spreadsheet that is not a lock file, as written."""
     name = F.element_at(F.split("path", "/"), -1)
-    ext = F.lower(F.substring_index(name, ".", -1))
+    ext = F.substring_index(name, ".", -1)
     keep = name.contains(".") & ext.isin("csv", "xls", "xlsx") & ~F.substring_index(name, ".", 1).contains("~")
     return files.where(keep).select(F.col("path").alias("source_file"), F.col("header").alias("columns"))
 
@@ -208,7 +208,7 @@ def convert_to_csv(files: DataFrame, lines: DataFrame, out: str, encoding: str =
     """
     enable_legacy_charsets(files.sparkSession)
     name = F.element_at(F.split("path", "/"), -1)
-    ext = F.lower(F.substring_index(name, ".", -1))
+    ext = F.substring_index(name, ".", -1)
     converted = name.contains(".") & ext.isin("xls", "xlsx") & ~F.substring_index(name, ".", 1).contains("~")
     header_rows = files.select("path", F.lit(0).alias("line_no"), F.col("header").alias("cells"))
     rows = header_rows.unionByName(lines.select("path", "line_no", "cells"))

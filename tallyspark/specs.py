@@ -139,10 +139,11 @@ def build_metrics(
         measures = tuple(
             dict.fromkeys((r.field_name, r.api_name.strip()) for r in frows if (r.api_name or "").strip())
         )
-        preds = tuple(
-            Predicate(r.filter_name, r.field_name, r.oper_name or "", r.oper_value or "")
-            for r in sorted(by_metric_filters.get(key, []), key=lambda r: r.filter_name)
-        )
+        # One predicate per filter name; a repeated filter row counts once.
+        by_name: dict[str, Predicate] = {}
+        for r in sorted(by_metric_filters.get(key, []), key=lambda r: (r.filter_name, r.field_name or "")):
+            by_name.setdefault(r.filter_name, Predicate(r.filter_name, r.field_name, r.oper_name or "", r.oper_value or ""))
+        preds = tuple(by_name.values())
         out.append(
             Metric(
                 tenant=d.tenant_no,

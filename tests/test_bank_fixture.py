@@ -122,3 +122,15 @@ def test_calendar_values_compare_as_integers(spark):
     df = spark.createDataFrame([("20240205",)], "d string").select(F.to_date("d", "yyyyMMdd").alias("work_date"))
     assert df.where(calendar_filter("m", {"m": Predicate("m", "month", "=", "02")})).count() == 1
     assert df.where(calendar_filter("m", {"m": Predicate("m", "month", "like", "2")})).count() == 0
+
+
+def test_repeated_filter_rows_count_once(spark):
+    from tallyspark.specs import build_metrics
+    from pyspark.sql import Row
+
+    # Metadata rows made up for the test, one filter row given twice.
+    defs = [Row(tenant_no="t", index_name="m", index_type="1", source_name="w", filter_exp="f")]
+    fields = [Row(tenant_no="t", index_name="m", field_name="bal", api_name="sum")] * 2
+    filters = [Row(tenant_no="t", index_name="m", filter_name="f", field_name="bal", oper_name=">", oper_value="0")] * 2
+    (metric,) = build_metrics(defs, fields, filters)
+    assert len(metric.predicates) == 1 and metric.measures == (("bal", "sum"),)
