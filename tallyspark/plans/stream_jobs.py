@@ -37,12 +37,17 @@ def claims_report(keyed: DataFrame) -> DataFrame:
     return L.claims_with_supplier(claims, _with_key(keyed, L.SHIP)).select(*CLAIMS_COLUMNS)
 
 
+def _table_source(data_dir: str, name: str) -> str:
+    """A stream source path for a table stored as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{{{name}.parquet}}"
+
+
 def daily_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily account totals maintained from the streamed account extract."""
     run = new_run_dir(spark, "balance_stream")
     schema = spark.read.parquet(f"{data_dir}/acct_snap.parquet").schema
     q = balances.start_daily_balance_stream(
-        spark, data_dir, f"{run}/store", f"{run}/checkpoint", schema, glob="acct_snap.parquet"
+        spark, _table_source(data_dir, "acct_snap"), f"{run}/store", f"{run}/checkpoint", schema
     )
     q.awaitTermination()
     return balances.read_totals(spark, f"{run}/store")
@@ -51,8 +56,12 @@ def daily_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ledger_stream(spark: SparkSession, data_dir: str, job: str, report, schema: str) -> DataFrame:
     run = new_run_dir(spark, job)
     q = ledgers.start_ledger_stream(
-        spark, data_dir, f"{run}/store", f"{run}/checkpoint", report,
-        files_glob="ledger_files.parquet", lines_glob="ledger_lines.parquet",
+        spark,
+        _table_source(data_dir, "ledger_files"),
+        _table_source(data_dir, "ledger_lines"),
+        f"{run}/store",
+        f"{run}/checkpoint",
+        report,
     )
     q.awaitTermination()
     return ledgers.read_report(spark, f"{run}/store", schema)

@@ -65,22 +65,19 @@ def merge_batch(batch: DataFrame, store: str, batch_id: int) -> None:
 
 def start_daily_balance_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     store: str,
     checkpoint: str,
     schema: StructType,
-    glob: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over extract files arriving in ``source_dir``."""
+    """Start the stream over extract files landing in ``source`` (a folder or a glob path)."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        reader.parquet(source_dir)
+        reader.parquet(source)
         .writeStream.foreachBatch(lambda df, bid: merge_batch(df, store, bid))
         .option("checkpointLocation", checkpoint)
     )

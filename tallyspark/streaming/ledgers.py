@@ -57,18 +57,18 @@ def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
-def _arrivals(spark: SparkSession, source_dir: str, files_glob: str, lines_glob: str, per_batch: int | None) -> DataFrame:
-    def stream(glob: str, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def _arrivals(spark: SparkSession, files_source: str, lines_source: str, per_batch: int | None) -> DataFrame:
+    def stream(source: str, schema: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
         if per_batch:
             reader = reader.option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(source_dir)
+        return reader.parquet(source)
 
-    files = stream(files_glob, FILES_SCHEMA).select(
+    files = stream(files_source, FILES_SCHEMA).select(
         F.lit("file").alias("kind"), "path", "header", F.lit(None).cast("int").alias("line_no"),
         F.lit(None).cast("array<string>").alias("cells"),
     )
-    lines = stream(lines_glob, LINES_SCHEMA).select(
+    lines = stream(lines_source, LINES_SCHEMA).select(
         F.lit("line").alias("kind"), "path", F.lit(None).cast("array<string>").alias("header"), "line_no", "cells"
     )
     return files.unionByName(lines)
@@ -118,20 +118,23 @@ def _process(report: Report, store: str, key_buckets: int, path_buckets: int):
 
 def start_ledger_stream(
     spark: SparkSession,
-    source_dir: str,
+    files_source: str,
+    lines_source: str,
     store: str,
     checkpoint: str,
     report: Report,
-    files_glob: str = "ledger_files*.parquet",
-    lines_glob: str = "ledger_lines*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
     key_buckets: int = 64,
     path_buckets: int = 16,
 ) -> StreamingQuery:
-    """Start keeping ``report`` current as ledger files and lines arrive."""
+    """Start keeping ``report`` current as ledger files and lines arrive.
+
+    ``files_source`` and ``lines_source`` are folders or glob paths where Parquet
+    files of file rows and of line rows land.
+    """
     writer = (
-        _arrivals(spark, source_dir, files_glob, lines_glob, files_per_batch)
+        _arrivals(spark, files_source, lines_source, files_per_batch)
         .writeStream.foreachBatch(_process(report, store, key_buckets, path_buckets))
         .option("checkpointLocation", checkpoint)
     )

@@ -42,13 +42,13 @@ def test_balance_stream_resumes_and_accepts_late_restatements(spark, small):
     ]
     schema = extract.schema
     parts[0].coalesce(1).write.parquet(f"{src}/part=0")
-    q = balances.start_daily_balance_stream(spark, src, store, ckpt, schema, glob="*.parquet")
+    q = balances.start_daily_balance_stream(spark, src, store, ckpt, schema)
     q.awaitTermination()
     first = balances.read_totals(spark, store).count()
     # The job stops; later loads (including restatements of earlier dates) land; it restarts.
     parts[1].coalesce(1).write.parquet(f"{src}/part=1")
     parts[2].coalesce(1).write.parquet(f"{src}/part=2")
-    q = balances.start_daily_balance_stream(spark, src, store, ckpt, schema, glob="*.parquet", files_per_batch=1)
+    q = balances.start_daily_balance_stream(spark, src, store, ckpt, schema, files_per_batch=1)
     q.awaitTermination()
     result = spark_rows(balances.read_totals(spark, store))
     assert first < len(result)
