@@ -18,6 +18,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Space and ASCII punctuation: what lies between words if only letters, digits and other scripts' signs count.
+_BETWEEN = np.array([_SPACE[b] or (b < 128 and not chr(b).isalnum()) for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,10 +82,10 @@ def binary_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array) -> Words:
-    """The words of each text, in order."""
+def find_words(texts: pa.Array, plain: bool = False) -> Words:
+    """The words of each text, in order; ``plain`` ones end at ASCII punctuation too."""
     data, offsets = binary_view(texts)
-    word = ~_SPACE[data]
+    word = ~(_BETWEEN if plain else _SPACE)[data]
     inner = offsets[:-1][np.diff(offsets) > 0]
     starts, ends = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
