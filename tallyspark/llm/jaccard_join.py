@@ -3,15 +3,17 @@
 Texts link when ``100 * shared >= percent * united`` of their distinct n-grams ("tokens"). All tokens
 are put in one order: rare ones first, longer ones before shorter ones, since long n-grams rarely repeat by
 chance. A text of n tokens misses at most ``n - ceil(n * percent / 100)`` of a partner's tokens. So two
-linked texts share at least two of the first that many plus two: the prefix.
+linked texts share at least k of the first that many plus k: the prefix. k is two, and more for long texts.
 
 - A rare token in the prefix is indexed alone.
 - Frequent tokens in the prefix of a short text are indexed as combinations of two: if linked texts share no rare
   token there, they share such a pair. Long texts have too many pairs, so theirs are indexed alone.
-- Texts that share an index entry are candidates. Groups of copies can hold thousands, so first each text is
-  compared with the entry's smallest one only. Then what is not yet in one component is compared across.
+- Texts that share enough index entries are candidates. Groups of copies can hold thousands, so under an entry of
+  many texts, each is first compared with the smallest one only. Then what is not yet in one component is compared
+  across.
 
-Equal sets are collapsed first, and every candidate is verified on full token sets. The result is exact but for
+Equal sets are collapsed first. A bitmap of each set, a thirtieth of its size, bounds from above what two sets share;
+candidates that pass it are verified on the full sets. The result is exact but for
 collisions of 64-bit hashes.
 """
 
@@ -34,6 +36,8 @@ FREQUENT_SHARE = 5e-7
 COUNTED_TOGETHER = 4 << 20
 #: Texts of up to so many tokens index pairs of frequent tokens; those of 'percent' of it index single ones (both in between).
 SHORT = 60
+#: Entries with more texts than this are first compared with their smallest one.
+CROWD = 8
 
 
 def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +67,26 @@ def _keys(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(n > 0, mix(sums[first[1:]] - sums[first[:-1]] + n), 0).view(np.int64)
 
 
+def _bitmaps(tokens: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Per text a bitmap of the cells that its tokens fall into, of at least two cells for each token."""
+    n = np.diff(first)
+    cells = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * n, 1))).astype(np.int64))
+    start = np.concatenate([[0], np.cumsum(cells)])
+    marks = np.zeros(start[-1], bool)
+    marks[np.repeat(start[:-1], n) + (tokens & np.repeat(cells - 1, n).astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(marks, bitorder="little").tobytes()
+    return [packed[a:b] for a, b in zip((start[:-1] >> 3).tolist(), (start[1:] >> 3).tolist())]
+
+
+def _may_link(x: bytes, y: bytes, n: int, m: int, percent: int) -> bool:
+    """False if the bitmaps prove that sets of n and m tokens share too few."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    least = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(b.reshape(-1, least), axis=0) for b in (x, y))
+    most = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+    return 100 * most >= percent * (n + m - most)
+
+
 def _frequent_tokens(docs: DataFrame, size: int, total: int) -> np.ndarray:
     """Hashes of tokens that repeat within many parts of the corpus, sorted."""
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +122,7 @@ def _index(docs: DataFrame, size: int, percent: int, frequent) -> DataFrame:
             if len(often):
                 common = often[np.minimum(np.searchsorted(often, tokens), len(often) - 1)] == tokens
             order = np.lexsort((tokens, -span, common, text))
-            prefix = n - -(-n * percent // 100) + 2
+            prefix = n - -(-n * percent // 100) + 2 + np.where(n > SHORT, n // 20, 0)
             kept = order[np.arange(len(tokens)) - first[text] < prefix[text]]
             long = n[text[kept]] * 100 >= SHORT * percent
             single = kept[~common[kept] | long]
@@ -140,6 +164,18 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return found.groupBy("node").agg(F.first("tokens").alias("tokens"))
 
 
+def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their bitmaps don't rule out."""
+    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_may_link(*row, percent) for row in zip(*(batch[c].to_pylist() for c in ("x", "y", "n", "m")))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x = bitmaps.select(F.col("node").alias("a"), F.col("bits").alias("x"), "n")
+    y = bitmaps.select(F.col("node").alias("b"), F.col("bits").alias("y"), F.col("n").alias("m"))
+    return pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y", "n", "m").mapInArrow(passing, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full token sets are similar enough."""
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,40 +212,47 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             tokens, _, first = token_sets(part["text"], size)
-            yield pa.RecordBatch.from_arrays([part["key"], pa.array(_keys(tokens, first)), pa.array(np.diff(first))], names=["key", "node", "n"])
+            yield pa.RecordBatch.from_arrays([part["key"], pa.array(_keys(tokens, first)), pa.array(np.diff(first)), pa.array(_bitmaps(tokens, first), pa.binary())], names=["key", "node", "n", "bits"])
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = stored(rows.mapInArrow(described, f"key {kind}, node long, n long"), "texts")
+    texts = stored(rows.mapInArrow(described, f"key {kind}, node long, n long, bits binary"), "texts")
+    bitmaps = stored(texts.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")), "bitmaps")
     total = texts.agg(F.sum("n")).first()[0] or 0
     frequent = spark.sparkContext.broadcast(_frequent_tokens(rows, size, total))
 
     # Only entries that several token sets share matter from here on.
     index = _index(rows, size, percent, frequent).distinct()
-    pivots = index.groupBy("entry").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("m")).where("m > 1").drop("m")
-    index = stored(index.join(pivots, "entry").select("entry", "node", "n", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn")), "index")
+    pivots = index.groupBy("entry").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("m")).where("m > 1")
+    index = stored(index.join(pivots, "entry").select("entry", "node", "n", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn"), "m"), "index")
 
-    near = _close(F.col("n"), F.col("pn"), percent) & (F.col("node") != F.col("p"))
+    near = (F.col("m") > CROWD) & _close(F.col("n"), F.col("pn"), percent) & (F.col("node") != F.col("p"))
     first = stored(index.where(near).select(F.col("node").alias("a"), F.col("p").alias("b")).distinct(), "first-pairs")
-    sets = _sets_of(rows, first.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
-    links = stored(_linked(first, sets, percent), "first-links")
+    possible = stored(_possible(first, bitmaps, percent), "first-possible")
+    sets = _sets_of(rows, possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
+    links = stored(_linked(possible, sets, percent), "first-links")
     groups = connected_components(spark, links, f"{folder}/first-groups")
 
-    # What shares an entry but no component yet is compared across, except with the entry's pivot, which is done.
-    grouped = index.join(groups, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
+    # What shares entries but no component yet is compared across.
     pivot_group = groups.select(F.col("node").alias("p"), F.col("component").alias("pg"))
-    grouped = stored(grouped.where("node != p").join(pivot_group, "p", "left").withColumn("pg", F.coalesce("pg", "p")), "grouped")
+    grouped = index.join(groups, "node", "left").join(pivot_group, "p", "left")
+    grouped = stored(grouped.select("entry", "node", "n", F.coalesce("component", "node").alias("g"), F.coalesce("pg", "p").alias("pg")), "grouped")
     outside = grouped.where("g != pg").select("entry", F.col("node").alias("a"), F.col("n").alias("an"), F.col("g").alias("ag"))
     others = grouped.select("entry", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("g").alias("bg"), (F.col("g") != F.col("pg")).alias("out"))
     across = outside.join(others, "entry").where((F.col("ag") != F.col("bg")) & (~F.col("out") | (F.col("a") < F.col("b"))) & _close(F.col("an"), F.col("bn"), percent))
-    second = stored(across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.lit(1).alias("one")).join(first, ["a", "b"], "left_anti"), "second-pairs")
-    sets = _sets_of(rows, second.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
-    links = links.unionByName(_linked(second, sets, percent))
+    smaller = F.least("an", "bn")
+    shared = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("m"), F.first(smaller).alias("n"))
+    enough = F.when(F.col("n") > SHORT, 2 + F.expr("n div 20")).otherwise(1)
+    done = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    second = shared.where(F.col("m") >= enough).join(done, ["a", "b"], "left_anti")
+    possible = stored(_possible(second, bitmaps, percent), "second-possible")
+    sets = _sets_of(rows, possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
+    links = links.unionByName(_linked(possible, sets, percent))
     groups = connected_components(spark, stored(links, "links"), f"{folder}/groups")
 
-    placed = texts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = texts.drop("bits").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("n > 0").groupBy("component").agg(F.min("key").alias("least"))
     return placed.join(smallest, "component", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("key")).alias("component_id")

@@ -20,8 +20,8 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 #: A word with the space before it, or white space up to the last sign before a word.
 WORDS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
-#: Distinct merged words that are remembered; more are merged again, with the same result.
-REMEMBERED = 500_000
+#: Distinct words remembered in each of two generations; one not seen for longer is merged again, with the same result.
+REMEMBERED = 400_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
@@ -40,7 +40,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.alone = {t: np.array(i, self.dtype).tobytes() for t, i in whole_tokens(self.tokenizer).items()}
-        self.known = dict(self.alone)
+        self.known, self.older = dict(self.alone), {}
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -60,8 +60,11 @@ class WordEncoder:
 
     def _merge(self, words: list[str]) -> None:
         if len(self.known) > len(self.alone) + REMEMBERED:
-            self.known = dict(self.alone)
+            self.known, self.older = dict(self.alone), self.known
         missing = set(words).difference(self.known)
+        again = [w for w in missing if w in self.older]
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        missing.difference_update(again)
         blank = [w for w in missing if w.isspace() or "\n" in w]
         for word, found in zip(blank, self.tokenizer.encode_batch_fast(blank, add_special_tokens=False)):
             self.known[word] = self._packed(found.ids)
