@@ -262,3 +262,17 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of all stored documents by shared four-word shingles."""
     return similar_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of linked ones: that with the smallest key, all columns unchanged.
+
+    Of rows that repeat the smallest key, one with the smallest text stays. Texts without words, and rows without a
+    key that no other key stands for, all stay.
+    """
+    found = similar_texts(docs, size, percent, key, text)
+    gone = found.where(F.col("n_shingles") > 0).where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__gone")).distinct()
+    rest = docs.join(gone, F.col(key).eqNullSafe(F.col("__gone")), "left_anti")
+    repeated = rest.groupBy(F.col(key).alias("__key")).agg(F.count("*").alias("__n")).where("__n > 1 and __key is not null").select("__key")
+    once = rest.join(repeated, F.col(key) == F.col("__key"), "left_semi").dropDuplicates([key])
+    return rest.join(repeated, F.col(key) == F.col("__key"), "left_anti").unionByName(once)
