@@ -267,12 +267,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of linked ones: that with the smallest key, all columns unchanged.
 
-    Of rows that repeat the smallest key, one with the smallest text stays. Texts without words, and rows without a
-    key that no other key stands for, all stay.
+    Rows that repeat a key and its text count as one document. Texts without words all stay, but for such repeats, and
+    so do rows without a key.
     """
-    found = similar_texts(docs, size, percent, key, text)
-    gone = found.where(F.col("n_shingles") > 0).where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__gone")).distinct()
-    rest = docs.join(gone, F.col(key).eqNullSafe(F.col("__gone")), "left_anti")
-    repeated = rest.groupBy(F.col(key).alias("__key")).agg(F.count("*").alias("__n")).where("__n > 1 and __key is not null").select("__key")
-    once = rest.join(repeated, F.col(key) == F.col("__key"), "left_semi").dropDuplicates([key])
-    return rest.join(repeated, F.col(key) == F.col("__key"), "left_anti").unionByName(once)
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "kept")
+    similar_texts(docs, size, percent, key, text).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    gone = found.where((F.col("n_shingles") > 0) & (F.col(key) != F.col("component_id"))).select(key).distinct()
+    rest = docs.join(gone, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    repeated = found.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    if repeated.isEmpty():
+        return rest
+    return rest.join(repeated, key, "left_anti").unionByName(rest.join(repeated, key, "left_semi").dropDuplicates([key, text]))
