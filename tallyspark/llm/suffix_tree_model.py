@@ -31,8 +31,8 @@ LEAST_SHARE = 2e-7
 DIVERGENCE = 3.0
 _DISCOUNT = 0.75
 _END = b"\n"
-#: Bytes of text whose sequences are counted together.
-COUNTED_TOGETHER = 24 << 20
+#: Bytes of text whose sequences are counted at a time, and distinct ones that a task holds before it hands them on.
+COUNTED_TOGETHER, HELD_SEQUENCES = 4 << 20, 3_000_000
 #: Bytes of text in a bucket, on average.
 BUCKET_BYTES = 16 << 20
 
@@ -127,20 +127,26 @@ class SuffixTree:
 def fit_tree(docs: DataFrame, text: str = "text") -> SuffixTree:
     """Learn a tree from all texts of ``docs``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        total, held, size = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
 
-        def counted() -> pa.RecordBatch:
+        def added() -> tuple[np.ndarray, np.ndarray]:
             keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+            return _summed(np.concatenate([total[0], keys]), np.concatenate([total[1], n]))
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(total[0].view(np.int64)), pa.array(total[1])], names=["key", "n"])
 
         for part in slices(batches, "text"):
             held.append(_sequences(part["text"])[0])
             size += len(held[-1])
             if size >= COUNTED_TOGETHER:
-                yield counted()
-                held, size = [], 0
+                total, held, size = added(), [], 0
+                if len(total[0]) > HELD_SEQUENCES:
+                    yield batch()
+                    total = total[0][:0], total[1][:0]
         if held:
-            yield counted()
+            total = added()
+        yield batch()
 
     counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     levels = counts.select("n", F.posexplode(F.array(*(F.col("key").bitwiseAND((1 << 8 * (n + 1)) - 1) for n in range(DEPTH + 1)))).alias("level", "key"))
