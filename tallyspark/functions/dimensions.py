@@ -92,7 +92,7 @@ def birth_ages(c: Column, as_of: Column) -> Column:
 
 
 def _six_digits(c: Column) -> Column:
-    return F.when(c.rlike("^[0-9]{6}$"), c)
+    return F.when(c.rlike(r"^[0-9]{6}\z"), c)
 
 
 def area_province(c: Column, as_of: Column | None = None) -> Column:

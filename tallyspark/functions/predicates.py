@@ -56,8 +56,9 @@ def combine(filter_exp: str, name_sql: dict[str, str]) -> str | None:
             return m.group()
         return name_sql.get(name, "(false)")
 
-    text = _NAME_RUN.sub(sub, filter_exp)
-    return text.replace("&", " AND ").replace("|", " OR ")
+    # Operators are replaced between the names only, so values may hold '&' and '|'.
+    parts = re.split("([&|])", filter_exp)
+    return "".join({"&": " AND ", "|": " OR "}.get(part) or _NAME_RUN.sub(sub, part) for part in parts)
 
 
 def row_filter(filter_exp: str, predicates: dict[str, Predicate]) -> Column | None:

@@ -15,7 +15,7 @@ from tallyspark.specs import Fact, Mapping
 
 # Plain declared types and their Spark types.
 _SIMPLE_TYPES = {"string": "string", "double": "double", "int": "int"}
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def map_columns(df: DataFrame, mapping: Mapping, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -260,6 +260,8 @@ def write_reports(reports: DataFrame, out_dir: str) -> None:
         text.repartition("report", "source_file")
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("report", "source_file")
         .csv(out_dir)
     )
@@ -275,7 +277,7 @@ def reconcile_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "source_row string, order_key string, supplier string, report string, source_file string"
-    df = spark.read.schema(schema).option("header", True).option("basePath", out_dir).csv(out_dir)
+    df = spark.read.schema(schema).option("header", True).option("multiLine", True).option("basePath", out_dir).csv(out_dir)
     return df.select(
         "report", "source_file", F.col("source_row").cast("int").alias("source_row"), "order_key", "supplier"
     )
@@ -287,7 +289,7 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'reports')}/reports"
     write_reports(reports, out)
     schema = "source_row string, order_key string, supplier string, report string, source_file string"
-    df = spark.read.schema(schema).option("header", True).option("basePath", out).csv(out)
+    df = spark.read.schema(schema).option("header", True).option("multiLine", True).option("basePath", out).csv(out)
     per_file = df.groupBy("report", "source_file", F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -286,7 +286,9 @@ _DONE_SCHEMA = "tenant string, work_date string"
 def _completed(spark: SparkSession, progress: str) -> set[tuple[str, str]]:
     try:
         rows = spark.read.schema(_DONE_SCHEMA).parquet(progress).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {(r.tenant, r.work_date) for r in rows}
 
@@ -322,7 +324,8 @@ def backfill_daily_totals(
     data = f"{store}/totals"
     for batch in batches:
         keys = [f"{t}|{d}" for t, d in batch]
-        part = extract.where(F.concat_ws("|", "tenant", "work_date").isin(keys))
+        dates = sorted({d for _, d in batch})
+        part = extract.where(F.col("work_date").isin(dates)).where(F.concat_ws("|", "tenant", "work_date").isin(keys))
         S.write_snapshots(daily_account_totals(part), data)
         spark.createDataFrame(batch, _DONE_SCHEMA).write.mode("append").parquet(progress)
     return len(batches)

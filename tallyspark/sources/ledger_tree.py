@@ -102,6 +102,7 @@ def csv_rows(data: bytes, encoding: str) -> list[list[str]]:
     text = data.decode(encoding)
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(1 << 30)  # a cell may be as long as a file
     return list(csv.reader(io.StringIO(text, newline="")))
 
 

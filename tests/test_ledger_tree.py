@@ -100,3 +100,10 @@ def test_conversion_writes_one_output_per_source(spark, tree):
     assert got[("ship/acme +co/b.xlsx", True)] == 2
     assert got[("ship/acme +co/a.csv", False)] == 4
     assert got[("ship/acme +co/~$a.csv", False)] == 1
+
+
+def test_long_cells_keep_their_file():
+    from tallyspark.sources.ledger_tree import csv_rows
+
+    long = "x" * 140_000
+    assert csv_rows(f"order,note\n1,{long}\n".encode(), "gb18030") == [["order", "note"], ["1", long]]
