@@ -8,9 +8,11 @@ linked texts share at least k of the first that many plus k: the prefix. k is tw
 - A rare token in the prefix is indexed alone.
 - Frequent tokens in the prefix of a short text are indexed as combinations of two: if linked texts share no rare
   token there, they share such a pair. Long texts have too many pairs, so theirs are indexed alone.
-- Texts that share enough index entries are candidates. Groups of copies can hold thousands, so under an entry of
-  many texts, each is first compared with the smallest one only. Then what is not yet in one component is compared
-  across.
+- Texts that share enough index entries are candidates; how many follows from both sizes. A text whose prefix is mostly
+  its own has too few shared entries for most partners and isn't paired with them.
+- Groups of copies can hold thousands, so under an entry of many texts, each is first compared with one only: that with
+  the largest part of its prefix shared, most likely what the others were copied from. Then what is not yet in one
+  component is compared across.
 
 Equal sets are collapsed first. A bitmap of each set, a thirtieth of its size, bounds from above what two sets share;
 candidates that pass it are verified on the full sets. The result is exact but for
@@ -41,7 +43,7 @@ CROWD = 8
 
 
 def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' distinct tokens in order of their hash: hashes, bytes that each spans, and each text's first position.
+    """All texts' distinct tokens in order of their hash: hashes, the bytes of each one's words (not of the space between, which varies), and each text's first position.
 
     A text with fewer than ``size`` words is one token; one without words has none.
     """
@@ -49,7 +51,8 @@ def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     hashes, count = words.hashes(lower=True), np.diff(words.first)
     tokens, at = shingles(words, hashes, size)
     text = words.texts()[at]
-    span = words.ends[at + size - 1] - words.starts[at]
+    letters = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    span = letters[at + size] - letters[at]
     short = np.flatnonzero((count > 0) & (count < size))
     whole = np.array([mix(np.array([int(h) for h in hashes[words.first[i] : words.first[i + 1]]] + [count[i]], np.uint64).cumsum() * np.uint64(31)).sum() for i in short], np.uint64)
     tokens, text, span = np.concatenate([tokens, whole]), np.concatenate([text, short]), np.concatenate([span, np.zeros(len(short), np.int64)])
@@ -122,7 +125,7 @@ def _index(docs: DataFrame, size: int, percent: int, frequent) -> DataFrame:
             if len(often):
                 common = often[np.minimum(np.searchsorted(often, tokens), len(often) - 1)] == tokens
             order = np.lexsort((tokens, -span, common, text))
-            prefix = n - -(-n * percent // 100) + 2 + np.where(n > SHORT, n // 20, 0)
+            prefix = n - -(-n * percent // 100) + 2 + np.where(n > SHORT, n // 20, 0)  # as in _least_shared
             kept = order[np.arange(len(tokens)) - first[text] < prefix[text]]
             long = n[text[kept]] * 100 >= SHORT * percent
             single = kept[~common[kept] | long]
@@ -198,12 +201,31 @@ def _close(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
+def _least_shared(n: Column, m: Column, percent: int) -> Column:
+    """How many index entries linked sets of n and m tokens share at least.
+
+    They share ``both`` tokens. All but those that lie behind the prefix are in it, on one side at least, and what is in
+    the prefix that ends first in the common order is in the other as well.
+    """
+    both = F.ceil(percent * (n + m) / (100 + percent) - 1e-9)
+
+    def in_prefix(size: Column) -> Column:
+        behind = F.ceil(size * percent / 100 - 1e-9) - 2 - F.when(size > SHORT, F.floor(size / 20)).otherwise(0)
+        return both - F.greatest(behind, F.lit(0))
+
+    tokens = F.least(in_prefix(n), in_prefix(m))
+    # Two frequent tokens of short texts make one entry.
+    return F.when(100 * F.least(n, m) >= SHORT * percent, tokens).otherwise(F.greatest(tokens - 1, F.lit(1)))
+
+
 def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, ``n_shingles`` (its set's size) and ``component_id``, the smallest key that it reaches by links.
 
     Texts without words have an empty set and link with nothing, so each is its own component. Rows with a null
-    key take part; their component is the smallest key that is not null, or null if there is none.
+    key take part; their component is the smallest key that is not null, or null if there is none. ``percent`` is above 50.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -225,8 +247,11 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
 
     # Only entries that several token sets share matter from here on.
     index = _index(rows, size, percent, frequent).distinct()
-    pivots = index.groupBy("entry").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("m")).where("m > 1")
-    index = stored(index.join(pivots, "entry").select("entry", "node", "n", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn"), "m"), "index")
+    crowds = index.groupBy("entry").agg(F.count("*").alias("m")).where("m > 1")
+    index = stored(index.join(crowds, "entry"), "shared")
+    index = index.join(index.groupBy("node").agg(F.count("*").alias("k")), "node")
+    pivots = index.groupBy("entry").agg(F.min(F.struct(-F.col("k") / F.col("n"), "node", "n")).alias("pivot"))
+    index = stored(index.join(pivots, "entry").select("entry", "node", "n", "k", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn"), "m"), "index")
 
     near = (F.col("m") > CROWD) & _close(F.col("n"), F.col("pn"), percent) & (F.col("node") != F.col("p"))
     first = stored(index.where(near).select(F.col("node").alias("a"), F.col("p").alias("b")).distinct(), "first-pairs")
@@ -238,15 +263,15 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
     # What shares entries but no component yet is compared across.
     pivot_group = groups.select(F.col("node").alias("p"), F.col("component").alias("pg"))
     grouped = index.join(groups, "node", "left").join(pivot_group, "p", "left")
-    grouped = stored(grouped.select("entry", "node", "n", F.coalesce("component", "node").alias("g"), F.coalesce("pg", "p").alias("pg")), "grouped")
-    outside = grouped.where("g != pg").select("entry", F.col("node").alias("a"), F.col("n").alias("an"), F.col("g").alias("ag"))
-    others = grouped.select("entry", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("g").alias("bg"), (F.col("g") != F.col("pg")).alias("out"))
-    across = outside.join(others, "entry").where((F.col("ag") != F.col("bg")) & (~F.col("out") | (F.col("a") < F.col("b"))) & _close(F.col("an"), F.col("bn"), percent))
-    smaller = F.least("an", "bn")
-    shared = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("m"), F.first(smaller).alias("n"))
-    enough = F.when(F.col("n") > SHORT, 2 + F.expr("n div 20")).otherwise(1)
+    grouped = stored(grouped.select("entry", "node", "n", "k", F.coalesce("component", "node").alias("g"), F.coalesce("pg", "p").alias("pg")), "grouped")
+    outside = grouped.where("g != pg").select("entry", F.col("node").alias("a"), F.col("n").alias("an"), F.col("k").alias("ak"), F.col("g").alias("ag"))
+    others = grouped.select("entry", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("k").alias("bk"), F.col("g").alias("bg"), (F.col("g") != F.col("pg")).alias("out"))
+    least = _least_shared(F.col("an"), F.col("bn"), percent)
+    apart = (F.col("ag") != F.col("bg")) & (~F.col("out") | (F.col("a") < F.col("b")))
+    across = outside.join(others, "entry").where(apart & _close(F.col("an"), F.col("bn"), percent) & (F.least("ak", "bk") >= least))
+    shared = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("m"), F.first(least).alias("least"))
     done = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = shared.where(F.col("m") >= enough).join(done, ["a", "b"], "left_anti")
+    second = shared.where("m >= least").join(done, ["a", "b"], "left_anti")
     possible = stored(_possible(second, bitmaps, percent), "second-possible")
     sets = _sets_of(rows, possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
     links = links.unionByName(_linked(possible, sets, percent))

@@ -43,8 +43,8 @@ def rows() -> list[tuple]:
     return list(enumerate(out))
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
-def test_components_match_all_pairs(spark, rows, size, percent):
+def _components(rows: list[tuple], size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and component of each text by comparing all pairs."""
     sets = {}
     for i, t in rows:
         w = (t or "").lower().split()
@@ -54,9 +54,30 @@ def test_components_match_all_pairs(spark, rows, size, percent):
     for _ in sets:
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+def test_components_match_all_pairs(spark, rows, size, percent):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(docs, size, percent).collect()}
-    assert found == {i: (len(sets[i]), least[i]) for i in sets}
+    assert found == _components(rows, size, percent)
+
+
+@pytest.mark.parametrize("size,percent", [(4, 85), (1, 60)])
+def test_texts_near_the_threshold_match_all_pairs_however_they_are_spaced(spark, size, percent):
+    texts, pick = [], random.Random(5)
+    for n in [*range(1, 75, 4), 90, 130, 200]:
+        base = [f"{'x' * pick.randrange(9)}{pick.randrange(10**6)}" for _ in range(n)]
+        for _ in range(14):
+            text = list(base)
+            for _ in range(pick.randrange(2 + n // 25)):
+                at = pick.randrange(len(text) + 1)
+                text[at : at + pick.randrange(3)] = [pick.choice(_WORDS)] * pick.randrange(1, 3)
+            texts.append("".join(w + pick.choice([" ", "\n", " " * pick.randrange(1, 30)]) for w in text))
+    rows = list(enumerate(texts))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()}
+    assert found == _components(rows, size, percent)
 
 
 def test_one_document_of_each_group_stays(spark):
