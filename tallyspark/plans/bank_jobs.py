@@ -330,18 +330,23 @@ def calendar_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- metrics ----------------------------------------------------------------------
 
 
-def _metric(spark: SparkSession, data_dir: str, tenant: str, name: str) -> Metric:
-    for m in _definitions(spark, data_dir, tenant=tenant):
-        if m.name == name:
-            return m
-    raise KeyError(f"no metric {name} for tenant {tenant}")
+LARGE_BALANCES = Metric(
+    "0101", "bal_detail_big", DAILY, "f_dept_acc", "f_big", ("acc_no", "bal"), (), (Predicate("f_big", "bal", ">=", "1000000"),)
+)
+NON_NEGATIVE_TOTAL = Metric(
+    "*", "bal_total", DAILY, "f_dept_acc", "f_pos | f_zero", (), (("bal", "sum"),),
+    (Predicate("f_pos", "bal", ">", "0"), Predicate("f_zero", "bal", "=", "0")),
+)
+SECOND_HALF_MAXIMUM = Metric(
+    "0205", "bal_by_prd_type_h2", PERIOD, "bal_by_prd_type", "h2&yr", ("prd_type_value",), (("bal", "max"),),
+    (Predicate("h2", "halfYear", "=", "2"), Predicate("yr", "year", "!=", "2023")),
+)
 
 
 def detail_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant 0101's detail metric of large balances: the filtered projection."""
-    metric = _metric(spark, data_dir, "0101", "bal_detail_big")
-    accounts = account_fact(spark, data_dir).where(F.col("tenant") == metric.tenant)
-    return base_metric(accounts, metric)
+    accounts = account_fact(spark, data_dir).where(F.col("tenant") == LARGE_BALANCES.tenant)
+    return base_metric(accounts, LARGE_BALANCES)
 
 
 POSITIVE_BALANCE_BY_PRODUCT_TYPE = Metric(
@@ -363,16 +368,14 @@ def positive_balance_by_product_type(spark: SparkSession, data_dir: str) -> Data
 
 
 def non_negative_balance_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored total-balance metric (no grouping field) applied to every tenant."""
-    metric = _metric(spark, data_dir, "0101", "bal_total")
-    return base_metric(account_fact(spark, data_dir), metric)
+    """Daily total of non-negative balances (no grouping field), every tenant."""
+    return base_metric(account_fact(spark, data_dir), NON_NEGATIVE_TOTAL)
 
 
 def max_daily_balance_second_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant 0205's period metric: largest daily positive-balance total per product type."""
-    metric = _metric(spark, data_dir, "0205", "bal_by_prd_type_h2")
-    daily = positive_balance_by_product_type(spark, data_dir).where(F.col("tenant") == metric.tenant)
-    return period_metric(daily, metric)
+    daily = positive_balance_by_product_type(spark, data_dir).where(F.col("tenant") == SECOND_HALF_MAXIMUM.tenant)
+    return period_metric(daily, SECOND_HALF_MAXIMUM)
 
 
 def _balance_and_count_by_sex(spark: SparkSession, data_dir: str, dates: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ Stored layout below a run folder:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from tallyspark.functions.dimensions import AREA
 from tallyspark.functions.predicates import period_label
 from tallyspark.operators.composite import composite
 from tallyspark.operators.current import current_rows
@@ -40,6 +42,9 @@ from tallyspark.sources import snapshots as S
 from tallyspark.specs import DAILY, PERIOD, Metric, Predicate, metrics_from_tables, output_name
 
 
+_LOG = logging.getLogger(__name__)
+
+
 def _definitions(spark: SparkSession, data_dir: str, metric_type: str | None = None) -> list[Metric]:
     return metrics_from_tables(
         table(spark, data_dir, "metric_defs"),
@@ -131,8 +136,8 @@ def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], r
     computed together by :func:`one_pass_metrics`; that small result is kept in
     memory while each metric is written. Other metrics (detail metrics, other
     aggregates) run on their own. Each metric is stored per tenant and date under
-    ``root/<metric>``. A metric naming a field its source lacks is skipped; it is
-    absent from the returned list.
+    ``root/<metric>``. A metric whose source is unknown or lacks one of its fields
+    cannot run: it is logged as a warning and absent from the returned list.
     """
     by_source: dict[str, list[Metric]] = {}
     for m in metrics:
@@ -142,15 +147,15 @@ def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], r
     scope = ("tenant", "work_date")
     for source, ms in by_source.items():
         if source not in sources:
+            _LOG.warning("metrics %s not computed: unknown source %s", [(m.tenant, m.name) for m in ms], source)
             continue
         df = sources[source]
         runnable = []
         for m in ms:
             try:
                 base_metric(df.where(F.col("tenant") == m.tenant), m)
-            except AnalysisException:
-                # A field the source does not have (for instance an attribute of
-                # another dimension class): the metric cannot run on this source.
+            except AnalysisException as error:
+                _LOG.warning("metric %s of tenant %s not computed: %s", m.name, m.tenant, error.getCondition())
                 continue
             runnable.append(m)
         together = [m for m in runnable if _one_pass(m)]
@@ -184,6 +189,14 @@ def _read_metric_counts(spark: SparkSession, stored: Sequence[tuple[Metric, str]
     return out
 
 
+def with_areas(customers: DataFrame) -> DataFrame:
+    """Customers whose ``org`` also has its code's province, city and county, for metrics grouped by them."""
+    org, areas = F.col("org"), AREA.expand(F.col("org.value"))
+    for name in AREA.attribute_names:
+        org = org.withField(name, areas.getField(name))
+    return customers.withColumn("org", org)
+
+
 def _sources(accounts: DataFrame, customers: DataFrame, products: DataFrame, wide: DataFrame | None = None):
     return {
         WIDE_ACCOUNT: wide if wide is not None else wide_account(accounts, customers, products),
@@ -196,7 +209,8 @@ def _sources(accounts: DataFrame, customers: DataFrame, products: DataFrame, wid
 
 def metric_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tenant's daily metrics for every snapshot date, stored; returns rows per stored snapshot."""
-    sources = _sources(account_fact(spark, data_dir), customer_fact(spark, data_dir), product_fact(spark, data_dir))
+    customers = with_areas(customer_fact(spark, data_dir))
+    sources = _sources(account_fact(spark, data_dir), customers, product_fact(spark, data_dir))
     root = f"{new_run_dir(spark, 'metrics')}/metrics"
     stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), root)
     return _read_metric_counts(spark, stored)
@@ -207,7 +221,7 @@ def daily_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily")
     facts = f"{run}/facts"
     accounts = store_fact(account_fact(spark, data_dir), facts, ACCOUNT.name)
-    customers = store_fact(customer_fact(spark, data_dir), facts, CUSTOMER.name)
+    customers = with_areas(store_fact(customer_fact(spark, data_dir), facts, CUSTOMER.name))
     products = store_fact(product_fact(spark, data_dir), facts, PRODUCT.name)
     wide = store_fact(wide_account(accounts, customers, products), facts, WIDE_ACCOUNT)
     stored = run_metric_batch(_sources(accounts, customers, products, wide), _definitions(spark, data_dir, DAILY), f"{run}/metrics")

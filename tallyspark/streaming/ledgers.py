@@ -85,8 +85,9 @@ def _process(report: Report, store: str, key_buckets: int, path_buckets: int):
         _overwrite(new_lines, f"{store}/lines", "pb", "batch")
 
         files = spark.read.schema(_STATE_FILES).parquet(f"{store}/files")
+        # A file's first listing counts: when it is listed again, its lines are keyed already.
+        files = files.groupBy("path").agg(F.min(F.struct("batch", "header")).alias("first")).select("path", "first.*")
         arrived = files.where(F.col("batch") == batch_id).select("path")
-        files = files.dropDuplicates(["path"]).select("path", "header")
         buckets = [r.pb for r in arrived.select(_path_bucket(F.col("path"), path_buckets).alias("pb")).distinct().collect()]
         lines = spark.read.schema(_STATE_LINES).parquet(f"{store}/lines")
         # Lines of files that arrived now (from any batch), and this batch's lines of files known before.
