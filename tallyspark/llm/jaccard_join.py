@@ -1,8 +1,8 @@
 """Exact similarity join of texts on their sets of word n-grams, by prefixes of token combinations.
 
 Texts link when ``100 * shared >= percent * united`` of their distinct n-grams ("tokens"). All tokens
-are put in one order: rare ones first, longer ones before shorter ones, since long n-grams rarely repeat by
-chance. A text of n tokens misses at most ``n - ceil(n * percent / 100)`` of a partner's tokens. So two
+are put in one order: rare ones first, then frequent ones by how often they occur, and longer ones before shorter
+ones, since long n-grams rarely repeat by chance. A text of n tokens misses at most ``n - ceil(n * percent / 100)`` of a partner's tokens. So two
 linked texts share at least k of the first that many plus k: the prefix. k is two, and more for long texts.
 
 - A rare token in the prefix is indexed alone.
@@ -32,8 +32,8 @@ from tallyspark.llm.arrow_text import find_words, mix, shingles, slices
 from tallyspark.llm.components import connected_components
 from tallyspark.session import new_run_dir
 
-#: Tokens with at least this share of all tokens are frequent; so there are never more than its inverse.
-FREQUENT_SHARE = 5e-7
+#: At most so many tokens count as frequent: those that occur most often, three times or more.
+MOST_FREQUENT = 1_000_000
 #: Tokens that are counted together before repeated ones go on to the total.
 COUNTED_TOGETHER = 4 << 20
 #: Texts of up to so many tokens index pairs of frequent tokens; those of 'percent' of it index single ones (both in between).
@@ -90,8 +90,8 @@ def _may_link(x: bytes, y: bytes, n: int, m: int, percent: int) -> bool:
     return 100 * most >= percent * (n + m - most)
 
 
-def _frequent_tokens(docs: DataFrame, size: int, total: int) -> np.ndarray:
-    """Hashes of tokens that repeat within many parts of the corpus, sorted."""
+def _frequent_tokens(docs: DataFrame, size: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that repeat most within parts of the corpus: their sorted hashes, and a level that rises with their number."""
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
 
@@ -108,23 +108,35 @@ def _frequent_tokens(docs: DataFrame, size: int, total: int) -> np.ndarray:
         if held:
             yield counted()
 
-    counts = docs.select("text").mapInArrow(repeated, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= max(3, FREQUENT_SHARE * total)).select("token")
-    return np.sort(often.toArrow()["token"].to_numpy().view(np.uint64))
+    counts = docs.select("text").mapInArrow(repeated, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).where("n > 2")
+    counts.select("token", F.floor(8 * F.log2("n")).cast("int").alias("level")).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
+    least, held = 0, 0
+    for level, n in counts.groupBy("level").count().orderBy(F.desc("level")).toLocalIterator():
+        held += n
+        if held > MOST_FREQUENT:
+            least = level + 1
+            break
+    often = counts.where(F.col("level") >= least).toArrow()
+    token = often["token"].to_numpy().view(np.uint64)
+    order = np.argsort(token)
+    return token[order], often["level"].to_numpy()[order].astype(np.int16)
 
 
 def _index(docs: DataFrame, size: int, percent: int, frequent) -> DataFrame:
     """(entry, node, n): what each distinct token set is indexed by."""
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = frequent.value
+        often, levels = frequent.value
         for part in slices(batches, "text"):
             tokens, span, first = token_sets(part["text"], size)
             n, nodes = np.diff(first), _keys(tokens, first)
             text = np.repeat(np.arange(len(n)), n)
-            common = np.zeros(len(tokens), bool)
+            level = np.zeros(len(tokens), np.int16)
             if len(often):
-                common = often[np.minimum(np.searchsorted(often, tokens), len(often) - 1)] == tokens
-            order = np.lexsort((tokens, -span, common, text))
+                at = np.minimum(np.searchsorted(often, tokens), len(often) - 1)
+                level = np.where(often[at] == tokens, levels[at], 0)
+            common = level > 0
+            order = np.lexsort((tokens, -span, level, text))
             prefix = n - -(-n * percent // 100) + 2 + np.where(n > SHORT, n // 20, 0)  # as in _least_shared
             kept = order[np.arange(len(tokens)) - first[text] < prefix[text]]
             long = n[text[kept]] * 100 >= SHORT * percent
@@ -242,8 +254,7 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
 
     texts = stored(rows.mapInArrow(described, f"key {kind}, node long, n long, bits binary"), "texts")
     bitmaps = stored(texts.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")), "bitmaps")
-    total = texts.agg(F.sum("n")).first()[0] or 0
-    frequent = spark.sparkContext.broadcast(_frequent_tokens(rows, size, total))
+    frequent = spark.sparkContext.broadcast(_frequent_tokens(rows, size, f"{folder}/frequent"))
 
     # Only entries that several token sets share matter from here on.
     index = _index(rows, size, percent, frequent).distinct()
