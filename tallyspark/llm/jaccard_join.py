@@ -8,8 +8,9 @@ linked texts share at least k of the first that many plus k: the prefix. k is tw
 - A rare token in the prefix is indexed alone.
 - Frequent tokens in the prefix of a short text are indexed as combinations of two: if linked texts share no rare
   token there, they share such a pair. Long texts have too many pairs, so theirs are indexed alone.
-- Texts that share enough index entries are candidates; how many follows from both sizes. A text whose prefix is mostly
-  its own has too few shared entries for most partners and isn't paired with them.
+- How many index entries linked texts share at least follows from both sizes. So of the entries that a text has in common
+  with any other, put in order with the rarest first, only the first few are joined: a partner that shares none of these
+  can't share enough of the rest.
 - Groups of copies can hold thousands, so under an entry of many texts, each is first compared with one only: that with
   the largest part of its prefix shared, most likely what the others were copied from. Then what is not yet in one
   component is compared across.
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrow_text import find_words, mix, shingles, slices
@@ -260,9 +261,11 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
     index = _index(rows, size, percent, frequent).distinct()
     crowds = index.groupBy("entry").agg(F.count("*").alias("m")).where("m > 1")
     index = stored(index.join(crowds, "entry"), "shared")
-    index = index.join(index.groupBy("node").agg(F.count("*").alias("k")), "node")
+    own = Window.partitionBy("node")
+    index = index.select("*", F.count("*").over(own).alias("k"), F.row_number().over(own.orderBy("m", "entry")).alias("place"))
+    index = index.withColumn("rest", F.col("k") - F.col("place") + 1)  # this entry and those after it
     pivots = index.groupBy("entry").agg(F.min(F.struct(-F.col("k") / F.col("n"), "node", "n")).alias("pivot"))
-    index = stored(index.join(pivots, "entry").select("entry", "node", "n", "k", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn"), "m"), "index")
+    index = stored(index.join(pivots, "entry").select("entry", "node", "n", "rest", F.col("pivot.node").alias("p"), F.col("pivot.n").alias("pn"), "m"), "index")
 
     near = (F.col("m") > CROWD) & _close(F.col("n"), F.col("pn"), percent) & (F.col("node") != F.col("p"))
     first = stored(index.where(near).select(F.col("node").alias("a"), F.col("p").alias("b")).distinct(), "first-pairs")
@@ -274,15 +277,16 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
     # What shares entries but no component yet is compared across.
     pivot_group = groups.select(F.col("node").alias("p"), F.col("component").alias("pg"))
     grouped = index.join(groups, "node", "left").join(pivot_group, "p", "left")
-    grouped = stored(grouped.select("entry", "node", "n", "k", F.coalesce("component", "node").alias("g"), F.coalesce("pg", "p").alias("pg")), "grouped")
-    outside = grouped.where("g != pg").select("entry", F.col("node").alias("a"), F.col("n").alias("an"), F.col("k").alias("ak"), F.col("g").alias("ag"))
-    others = grouped.select("entry", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("k").alias("bk"), F.col("g").alias("bg"), (F.col("g") != F.col("pg")).alias("out"))
+    grouped = stored(grouped.select("entry", "node", "n", "rest", F.coalesce("component", "node").alias("g"), F.coalesce("pg", "p").alias("pg")), "grouped")
+    outside = grouped.where("g != pg").select("entry", F.col("node").alias("a"), F.col("n").alias("an"), F.col("rest").alias("ar"), F.col("g").alias("ag"))
+    others = grouped.select("entry", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("rest").alias("br"), F.col("g").alias("bg"), (F.col("g") != F.col("pg")).alias("out"))
     least = _least_shared(F.col("an"), F.col("bn"), percent)
     apart = (F.col("ag") != F.col("bg")) & (~F.col("out") | (F.col("a") < F.col("b")))
-    across = outside.join(others, "entry").where(apart & _close(F.col("an"), F.col("bn"), percent) & (F.least("ak", "bk") >= least))
-    shared = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("m"), F.first(least).alias("least"))
+    # The first entry that both have leaves enough for all they must share.
+    across = outside.join(others, "entry").where(apart & _close(F.col("an"), F.col("bn"), percent) & (F.least("ar", "br") >= least))
+    shared = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     done = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = shared.where("m >= least").join(done, ["a", "b"], "left_anti")
+    second = shared.join(done, ["a", "b"], "left_anti")
     possible = stored(_possible(second, bitmaps, percent), "second-possible")
     sets = _sets_of(rows, possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
     links = links.unionByName(_linked(possible, sets, percent))
