@@ -31,6 +31,7 @@ from tallyspark.plans.facts import (
     wide_account_fact,
 )
 from tallyspark.session import new_run_dir
+from tallyspark.sources import snapshots as S
 from tallyspark.specs import DAILY, PERIOD, Fact, Field, Mapping, Metric, Predicate, metrics_from_tables
 
 # --- mapping and dimensions ----------------------------------------------------
@@ -317,14 +318,12 @@ def calendar_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("tenant", F.to_date("work_date", "yyyyMMdd").alias("work_date"))
         .distinct()
     )
-    out = None
-    for m in _definitions(spark, data_dir, PERIOD):
-        chosen = dates.where((F.col("tenant") == m.tenant) & calendar_filter(m.filter_exp, m.predicate_map()))
-        rows = chosen.select(
-            F.col("tenant").alias("tenant_no"), F.lit(m.name).alias("index_name"), "work_date"
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    chosen = [
+        F.when((F.col("tenant") == m.tenant) & calendar_filter(m.filter_exp, m.predicate_map()), F.lit(m.name))
+        for m in _definitions(spark, data_dir, PERIOD)
+    ]
+    names = F.array_compact(F.array(F.lit(None).cast("string"), *chosen))
+    return dates.select(F.col("tenant").alias("tenant_no"), F.explode(names).alias("index_name"), "work_date")
 
 
 # --- metrics ----------------------------------------------------------------------
@@ -475,6 +474,7 @@ def account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     closed counts are null.
     """
     keys = table(spark, data_dir, "acct_snap").select("tenant", "work_date", "acc_no").distinct()
+    keys = S.stored(keys, f"{new_run_dir(spark, 'churn')}/keys")
     dates = keys.select("tenant", "work_date").distinct()
     numbered = dates.withColumn(
         "idx", F.dense_rank().over(Window.partitionBy("tenant").orderBy("work_date"))

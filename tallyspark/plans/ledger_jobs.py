@@ -14,6 +14,7 @@ from tallyspark.functions.keys import normalize_key, parse_amount
 from tallyspark.operators import ledger as L
 from tallyspark.plans.facts import table
 from tallyspark.session import new_run_dir
+from tallyspark.sources.snapshots import stored
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, data_dir, "ledger_files"), table(spark, data_dir, "ledger_lines")
@@ -230,8 +231,9 @@ def settled_amount_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reconciliation reports as one table tagged by report."""
-    ship = _lines(spark, data_dir, L.SHIP)
-    settle = _lines(spark, data_dir, L.SETTLE)
+    keyed, folder = ["source_file", "source_row", "order_key"], new_run_dir(spark, "keyed_lines")
+    ship = stored(_lines(spark, data_dir, L.SHIP).select(*keyed, "supplier"), f"{folder}/shipments")
+    settle = stored(_lines(spark, data_dir, L.SETTLE).select(*keyed), f"{folder}/settlements")
     claims = _lines(spark, data_dir, L.CLAIMS, require_key=False)
     return build_reports(ship, settle, claims)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -207,23 +208,40 @@ def _sources(accounts: DataFrame, customers: DataFrame, products: DataFrame, wid
     }
 
 
-def metric_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tenant's daily metrics for every snapshot date, stored; returns rows per stored snapshot."""
-    customers = with_areas(customer_fact(spark, data_dir))
-    sources = _sources(account_fact(spark, data_dir), customers, product_fact(spark, data_dir))
-    root = f"{new_run_dir(spark, 'metrics')}/metrics"
+def metric_batch(
+    spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None, store: str | None = None
+) -> DataFrame:
+    """Every tenant's daily metrics, stored; returns rows per stored snapshot.
+
+    ``work_dates`` (yyyyMMdd) limits the run to some business dates. ``store`` names the folder of earlier runs: their
+    other dates stay and are listed as well. By default all dates go to a new folder.
+    """
+    customers = with_areas(customer_fact(spark, data_dir, work_dates))
+    sources = _sources(account_fact(spark, data_dir, work_dates), customers, product_fact(spark, data_dir, work_dates))
+    root = f"{store or new_run_dir(spark, 'metrics')}/metrics"
     stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), root)
     return _read_metric_counts(spark, stored)
 
 
-def daily_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: extracts to stored facts, the stored wide fact, then every daily metric."""
-    run = new_run_dir(spark, "daily")
-    facts = f"{run}/facts"
-    accounts = store_fact(account_fact(spark, data_dir), facts, ACCOUNT.name)
-    customers = with_areas(store_fact(customer_fact(spark, data_dir), facts, CUSTOMER.name))
-    products = store_fact(product_fact(spark, data_dir), facts, PRODUCT.name)
-    wide = store_fact(wide_account(accounts, customers, products), facts, WIDE_ACCOUNT)
+def daily_metrics_run(
+    spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None, store: str | None = None
+) -> DataFrame:
+    """End to end: extracts to stored facts, the stored wide fact, then every daily metric.
+
+    ``work_dates`` and ``store`` are those of :func:`metric_batch`; only the given dates' facts are read back.
+    """
+    run = store or new_run_dir(spark, "daily")
+
+    def keep(fact: DataFrame, name: str) -> DataFrame:
+        kept = store_fact(fact, f"{run}/facts", name)
+        if work_dates is None:
+            return kept
+        return kept.where(F.col("work_date").isin([datetime.strptime(d, "%Y%m%d").date() for d in work_dates]))
+
+    accounts = keep(account_fact(spark, data_dir, work_dates), ACCOUNT.name)
+    customers = with_areas(keep(customer_fact(spark, data_dir, work_dates), CUSTOMER.name))
+    products = keep(product_fact(spark, data_dir, work_dates), PRODUCT.name)
+    wide = keep(wide_account(accounts, customers, products), WIDE_ACCOUNT)
     stored = run_metric_batch(_sources(accounts, customers, products, wide), _definitions(spark, data_dir, DAILY), f"{run}/metrics")
     return _read_metric_counts(spark, stored)
 

@@ -40,6 +40,12 @@ def write_snapshots(df: DataFrame, path: str, scope: Sequence[str] = SNAPSHOT_SC
     )
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back, so that several uses compute it once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot_dir(path: str, values: dict[str, str]) -> str:
     from urllib.parse import quote
 

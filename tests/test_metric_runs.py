@@ -27,3 +27,18 @@ def test_areas_come_beside_the_code_and_the_fact_stays(spark, small):
     assert whole and all(r.value == r.province + r.city + r.county for r in whole)
     ok, message = same_rows(spark_rows(wide.withColumn("org", F.struct("org.value"))), duckdb_rows(reference_sql("customer_fact"), small))
     assert ok, message
+
+
+def test_dates_run_one_at_a_time_equal_one_run(spark, small):
+    days = ["20241130", "20241231"]
+    together = metric_runs.daily_metrics_run(spark, small, days).collect()
+    store = new_run_dir(spark, "test")
+    for day in days:
+        apart = metric_runs.daily_metrics_run(spark, small, [day], store)
+    assert {r.work_date.strftime("%Y%m%d") for r in together} == set(days)
+    assert sorted(apart.collect()) == sorted(together)
+
+
+def test_run_dates_reach_the_scan(spark, small):
+    plan = account_fact(spark, small, ["20241231"])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(work_date,20241231)" in plan.split("PushedFilters:")[1].split("]")[0]

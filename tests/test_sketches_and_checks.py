@@ -104,3 +104,11 @@ def test_named_predicates_count_within_the_boolean_filter(spark, small):
     assert keys
     for key in keys:
         assert named[key] == passed[key]
+
+
+def test_calendar_filters_choose_the_dates_of_their_periods(spark, small):
+    found = bank_jobs.calendar_filter_dates(spark, small).where("index_name = 'bal_by_prd_type_dec'").collect()
+    days = facts.table(spark, small, "acct_snap").select("tenant", "work_date").distinct().collect()
+    december = {(d.tenant, d.work_date) for d in days if d.work_date.startswith("202412")}
+    assert found and {r.tenant_no for r in found} <= {t for t, _ in december}
+    assert {(r.tenant_no, r.work_date.strftime("%Y%m%d")) for r in found} == {d for d in december if d[0] in {r.tenant_no for r in found}}
