@@ -37,10 +37,12 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "
            "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NOT_MAIN = {"nav", "header", "footer", "aside", "form", "head", "button", "menu", "dialog"}
-#: Words in a class, id or role that mark what isn't the article.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
-    r"notice|popup|promo|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Whole names in a class, id or role that mark what isn't the article.
+_ASIDE = frozenset(
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comments-area comment-list comment-respond complementary consent contentinfo cookie cookies
+    cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus_thread footer main-menu main-navigation masthead menu modal nav navbar navigation newsletter newsletter-signup notice
+    page-footer popup promo related related-articles related-posts replies reply respond search search-form share share-buttons sharing sidebar site-footer site-header site-navigation social
+    social-links social-share sponsor sponsored subscribe widget widget-area""".split())
 
 
 def host_of(url: str | None) -> str:
@@ -52,15 +54,19 @@ def host_of(url: str | None) -> str:
 
 
 def parse(page: str) -> list[tuple[str, str, bool, bool]]:
-    """A page as (tag or "", text, in an article, in the main part) in order; breaks between blocks have a tag and no text."""
-    out, stack, at = [], [], 0
+    """A page as (tag or "", text, in an article, in the main part) in order; breaks between blocks have a tag and no text.
+
+    A name in a class never takes an article away, nor what contains one.
+    """
+    out, at = [], 0
+    stack: list[list] = []  # name, whether its tag marks it as not main, whether its labels do
 
     def text(piece: str) -> None:
         if piece and not piece.isspace():
             inside = any(s[0] in ("article", "main") for s in stack)
-            out.append((next((s[0] for s in reversed(stack) if s[0] not in _INLINE), ""), html.unescape(piece), inside, not any(s[1] for s in stack)))
+            out.append((next((s[0] for s in reversed(stack) if s[0] not in _INLINE), ""), html.unescape(piece), inside, [s for s in stack if s[1] or s[2]]))
         elif piece:
-            out.append(("", " ", False, False))
+            out.append(("", " ", False, ()))
 
     for found in _TOKEN.finditer(page):
         text(page[at : found.start()])
@@ -75,17 +81,21 @@ def parse(page: str) -> list[tuple[str, str, bool, bool]]:
                 del stack[depth:]
         elif name not in _VOID:
             if name not in _INLINE:
-                while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == name == "li") and not stack[-1][1]:
+                while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == name == "li") and not (stack[-1][1] or stack[-1][2]):
                     stack.pop()
-            labels = " ".join(a or b or c for a, b, c in _LABEL.findall(tag))
-            in_article = any(s[0] == "article" for s in stack)
-            stack.append((name, (name in _NOT_MAIN and not (name == "header" and in_article)) or (name not in ("body", "html") and bool(_ASIDE.search(labels)))))
+            labels = " ".join(a or b or c for a, b, c in _LABEL.findall(tag)).lower().split()
+            in_article, is_article = any(s[0] == "article" for s in stack), name in ("article", "main")
+            if is_article:
+                for around in stack:
+                    around[2] = False
+            stack.append([name, name in _NOT_MAIN and not (name == "header" and in_article), name not in ("body", "html") and not is_article and not _ASIDE.isdisjoint(labels)])
         if name not in _INLINE:
-            out.append((name if tag[1] != "/" else "/" + name, "", False, False))
+            out.append((name if tag[1] != "/" else "/" + name, "", False, ()))
         elif name in ("br", "td", "th"):
-            out.append(("", " ", False, False))
+            out.append(("", " ", False, ()))
     text(page[at:])
-    return out
+    # Only now is it known which marked elements contain an article.
+    return [(tag, piece, inside, bool(piece and tag) and not any(s[1] or s[2] for s in around)) for tag, piece, inside, around in out]
 
 
 def blocks(page: str) -> list[tuple[str, str]]:

@@ -83,6 +83,14 @@ def test_main_text_of_a_page():
     assert blocks("") == [] and blocks("<p>only <i>this")[0][1] == "only this"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>Story</p></div>', '<div class="layout-with-sidebar"><article><p>Story</p></article></div>',
+    '<article class="post type-post comments-open"><p>Story</p></article>', '<div class="sidebar"><p>Story</p><main class="search"><p>goes on</p></main></div>',
+])
+def test_class_names_never_take_the_article_away(page):
+    assert blocks(page + '<div class="wide sidebar">Links</div>')[-1][1] in ("Story", "goes on")
+
+
 def test_wrappers_keep_what_all_pages_share():
     page = lambda n: f"<article><h1>Title {n}</h1><p>Text {n}</p><blockquote>House style</blockquote>" + "<ul><li>x</li></ul>" * (n % 2) + "</article>"
     wrapper = stream(page(0))
