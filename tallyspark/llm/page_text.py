@@ -1,9 +1,9 @@
 """Main text of web pages, with each site's template learnt by aligning its pages.
 
-A page is a stream of tags and texts. Streams of one host are aligned one after the other into a wrapper, a regular
+A page is a stream of tags and texts, menus and footers included. Streams of one host are aligned into a wrapper, a regular
 expression without unions: runs that repeat become repeated groups, what only some pages have becomes optional, and
-texts that differ become slots. Texts that stay the same on all of a host's pages belong to its template.
-The main text is what stands in the article, outside menus, notices and the like, and not in the template.
+texts that differ become slots. Texts that stay the same on most of a host's pages belong to its template, whatever
+their tags and classes are. What differs by page but stands in a menu, notice or the like is known by its tag or class.
 
 Wrappers merge in any grouping. Tasks first merge the pages that they hold, then parts of a host meet,
 so a host with a third of all pages is never gathered anywhere.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from urllib.parse import urlsplit
@@ -98,65 +99,101 @@ def parse(page: str) -> list[tuple[str, str, bool, bool]]:
     return [(tag, piece, inside, bool(piece and tag) and not any(s[1] or s[2] for s in around)) for tag, piece, inside, around in out]
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """(tag, text) of the main part's blocks: of the articles if the page has any."""
+def all_blocks(page: str) -> list[tuple[str, str, bool]]:
+    """(tag, text, whether it belongs to the main part) of every block: to the articles if the page has any."""
     parts = parse(page)
     articles = any(inside and main for _, _, inside, main in parts)
     out, tag, now = [], "", []
     for name, text, inside, main in [*parts, ("end", "", False, False)]:
-        if not text:
-            if block := " ".join("".join(now).split()):
-                out.append((tag, block))
-            now = []
-        elif not name:
-            now.append(text)
-        elif main and (inside or not articles):
-            tag = name
-            now.append(text)
+        if text:
+            tag = name or tag
+            now.append((text, not name, main and (inside or not articles)))
+            continue
+        mine = any(m for _, _, m in now)  # then what else stands in the block is left out
+        if block := " ".join("".join(t for t, blank, m in now if m or blank or not mine).split()):
+            out.append((tag, block, mine or all(blank for _, blank, _ in now)))
+        now = []
     return out
 
 
-# A wrapper is a list of [symbol, constant, optional]: a tag, or "#" for a text with the checksum that all pages share, or null for a slot.
-Wrapper = list[list]
+def blocks(page: str) -> list[tuple[str, str]]:
+    """(tag, text) of the main part's blocks."""
+    return [(tag, text) for tag, text, main in all_blocks(page) if main]
+
+
+class Wrapper(list):
+    """[symbol, constant, optional, pages] each: a tag, with "+" if it repeats; the checksum of a text that pages share, or null for a slot; on how many pages it was found."""
+
+
+def _checksum(text: str) -> int:
+    return crc32(text.encode(errors="replace"))
 
 
 def stream(page: str) -> Wrapper:
-    """A page's own wrapper: its blocks, runs that repeat as one group of slots."""
-    items = [[tag, crc32(text.encode(errors="replace")), False] for tag, text in blocks(page)]
-    out: Wrapper = []
-    for item in items:
-        if out and out[-1][0].rstrip("+") == item[0]:
-            out[-1] = [item[0] + "+", None, False]
-        else:
-            out.append(item)
-    return out
+    """A page's own wrapper: all its blocks, menus and footers too; a block that repeats stands where it is first."""
+    seen = Counter((tag, _checksum(text)) for tag, text, _ in all_blocks(page))
+    return Wrapper([tag + "+" * (n > 1), text, False, 1] for (tag, text), n in seen.items())
+
+
+def _pages(wrapper: Wrapper) -> int:
+    return max((i[3] for i in wrapper), default=0)
 
 
 def align(a: Wrapper, b: Wrapper) -> Wrapper:
-    """The wrapper of all pages that ``a`` or ``b`` fits."""
-    plain = lambda w: [i[0].rstrip("+") for i in w]
-    join = lambda x, y: [max(x[0], y[0], key=len), x[1] if x[1] == y[1] else None, x[2] or y[2]]
-    left, right = plain(a), plain(b)
-    if left == right:
-        return [join(x, y) for x, y in zip(a, b)]
-    out: Wrapper = []
-    for kind, i, j, k, m in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [join(x, y) for x, y in zip(a[i:j], b[k:m])]
-        else:  # what stands on one side only is optional; a run of equal blocks becomes a repeated group
-            for item in [*a[i:j], *b[k:m]]:
-                if out and out[-1][0].rstrip("+") == item[0].rstrip("+"):
-                    out[-1] = [item[0].rstrip("+") + "+", None, out[-1][2]]
-                else:
-                    out.append([item[0], item[1], True])
+    """The wrapper of all pages that ``a`` or ``b`` fits.
+
+    Texts that both have are matched first, and what lies between them by its tags. A text that several pages share stays
+    apart from the slots around it, unless less than a quarter of the pages show it.
+    """
+    pages, out = _pages(a) + _pages(b), Wrapper()
+    shared = lambda i: i[1] is not None and i[3] > 1 and 4 * i[3] >= pages
+    loose = lambda i: i[1] is None or i[2] and not shared(i)
+
+    def add(item: list, to: list = out, free=loose) -> None:
+        if to and to[-1][0].rstrip("+") == item[0].rstrip("+") and free(to[-1]) and free(item):
+            to[-1] = [item[0].rstrip("+") + "+", None, to[-1][2] and item[2], max(to[-1][3], item[3])]
+        else:
+            to.append(item)
+
+    def grouped(items: list) -> list:
+        groups: list = []
+        for item in items:
+            add(item, groups, lambda i: not shared(i))
+        return groups
+
+    def join(x: list, y: list) -> None:
+        add([max(x[0], y[0], key=len), x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] + y[3]])
+
+    def between(x: list, y: list) -> None:
+        x, y = grouped(x), grouped(y)
+        left, right = ([(i[0].rstrip("+"), (side, i[1]) if shared(i) else None) for i in w] for side, w in enumerate((x, y)))
+        for kind, i, j, k, m in SequenceMatcher(None, left, right, autojunk=False).get_opcodes() if x and y else [("only", 0, len(x), 0, len(y))]:
+            if kind == "equal":
+                for pair in zip(x[i:j], y[k:m]):
+                    join(*pair)
+            else:  # what stands on one side only is optional
+                for item in [*x[i:j], *y[k:m]]:
+                    add([item[0], item[1], True, item[3]])
+
+    left, right = ([n for n, i in enumerate(w) if i[1] is not None] for w in (a, b))
+    at, to = 0, 0
+    for i, k, n in SequenceMatcher(None, [(a[x][0].rstrip("+"), a[x][1]) for x in left], [(b[x][0].rstrip("+"), b[x][1]) for x in right], autojunk=False).get_matching_blocks():
+        for x, y in [*zip(left[i : i + n], right[k : k + n]), *([] if n else [(len(a), len(b))])]:
+            between(a[at:x], b[to:y])
+            if n:
+                join(a[x], b[y])
+            at, to = x + 1, y + 1
     return out
 
 
 def _merged(batches: Iterable[pa.RecordBatch], wrappers) -> Iterator[pa.RecordBatch]:
-    held: dict[tuple[str, int], tuple[int, Wrapper]] = {}
+    """Like is aligned with like: a few odd pages read first don't settle what the others share."""
+    held: dict[tuple[str, int], list[tuple[int, Wrapper]]] = {}
     for host, part, pages, wrapper in wrappers(batches):
-        n, own = held.get((host, part), (0, None))
-        held[host, part] = n + pages, wrapper if own is None else align(own, wrapper)
+        own = held.setdefault((host, part), [])
+        own.append((pages, wrapper))
+        while len(own) > 1 and own[-2][0] <= own[-1][0]:
+            _join_last(own)
         if len(held) >= 20_000:
             yield _rows(held)
             held = {}
@@ -164,9 +201,17 @@ def _merged(batches: Iterable[pa.RecordBatch], wrappers) -> Iterator[pa.RecordBa
         yield _rows(held)
 
 
+def _join_last(own: list[tuple[int, Wrapper]]) -> None:
+    (n, a), (m, b) = own[-2:]
+    own[-2:] = [(n + m, align(a, b))]
+
+
 def _rows(held: dict) -> pa.RecordBatch:
+    for own in held.values():
+        while len(own) > 1:
+            _join_last(own)
     hosts, parts = zip(*held)
-    return pa.RecordBatch.from_arrays([pa.array(hosts), pa.array(parts, pa.int32()), pa.array([n for n, _ in held.values()], pa.int64()), pa.array([json.dumps(w) for _, w in held.values()])], names=["host", "part", "pages", "wrapper"])
+    return pa.RecordBatch.from_arrays([pa.array(hosts), pa.array(parts, pa.int32()), pa.array([own[0][0] for own in held.values()], pa.int64()), pa.array([json.dumps(own[0][1]) for own in held.values()])], names=["host", "part", "pages", "wrapper"])
 
 
 _WRAPPERS = "host string, part int, pages long, wrapper string"
@@ -194,11 +239,30 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 
 
 def template_texts(wrapper: str) -> list[int]:
-    """Checksums of a wrapper's constant texts, headings aside; none if it has no slot, as then all pages are copies."""
-    items = json.loads(wrapper)
-    if all(i[1] is not None for i in items):
-        return []
-    return [i[1] for i in items if i[1] is not None and not i[2] and i[0] not in _HEADINGS]
+    """Checksums of the constant texts that at least half of a wrapper's pages show."""
+    items, shown = json.loads(wrapper), Counter()
+    for _, text, _, pages in items:
+        shown[text] += pages  # a text can have several places
+    return sorted(text for text, pages in shown.items() if text is not None and 2 * pages >= _pages(items))
+
+
+def main_text(page: str, template: Iterable[int] = ()) -> list[str]:
+    """The main part's blocks that aren't in the host's template.
+
+    A heading of the template stays if it heads text of the page's own, as "Ingredients" does. A page with nothing of its own
+    is a copy of others, and keeps its text.
+    """
+    own, known = blocks(page), set(template)
+    out, heads = [], []
+    for tag, text in own:
+        if tag in _HEADINGS and _checksum(text) in known:
+            heads.append(text)
+        elif _checksum(text) in known:
+            heads = []
+        else:
+            out += [*heads, text]
+            heads = []
+    return out or [text for _, text in own]
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -223,8 +287,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
         for part in slices(batches, "page"):
             out = []
             for p, template in zip(part["page"].to_pylist(), part["template"].to_pylist()):
-                own = set(template or ())
-                out.append("\n\n".join(t for tag, t in blocks(p or "") if not own or tag in _HEADINGS or crc32(t.encode(errors="replace")) not in own))
+                out.append("\n\n".join(main_text(p or "", template or ())))
             yield pa.RecordBatch.from_arrays([part["key"], part["url"], pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())], names=["key", "url", "text", "n_chars"])
 
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("page"), host.alias("host")).join(templates, "host", "left")

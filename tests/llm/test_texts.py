@@ -10,7 +10,7 @@ import pytest
 
 from tallyspark.llm.arrow_text import find_words, shingles
 from tallyspark.llm.elias_fano import Boundaries, pack
-from tallyspark.llm.page_text import align, blocks, stream, template_texts
+from tallyspark.llm.page_text import align, blocks, extract_text, stream, template_texts
 from tallyspark.llm.personal_data import KINDS, luhn, pattern_spans
 from tallyspark.llm.pretokens import encoder, read_definition
 from tallyspark.llm.quality_rules import judge_quality
@@ -102,6 +102,16 @@ def test_wrappers_keep_what_all_pages_share():
     assert len(template_texts(json.dumps(wrapper))) == 1
 
 
+def test_what_most_pages_of_a_host_share_is_left_out_whatever_its_tags(spark):
+    # Made-up pages: the shared paragraphs stand beside the others, in no element that a list names. The last pages lack them, or are copies.
+    page = lambda n: "<div class='x1'><p>All rights are ours</p>" + "".join(f"<p>Text {n} {k}</p>" for k in range(1 + n % 4)) + f"<h2>Notes</h2><p>Note {n}</p><p>Write to us</p><h2>More</h2><p>Top stories</p></div>"
+    texts = lambda n: [*(f"Text {n} {k}" for k in range(1 + n % 4)), "Notes", f"Note {n}"]
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(40)] + [(90, "http://a.example/odd", "<p>Not found</p>"), (91, "http://a.example/none", None)]
+    rows += [(100 + n, f"http://b.example/{n}", "<p>One text</p><p>for all</p>") for n in range(12)]
+    found = {r.page_id: r.text.split("\n\n") for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: texts(n) for n in range(40)} | {90: ["Not found"], 91: [""]} | {100 + n: ["One text", "for all"] for n in range(12)}
+
+
 def test_loser_tree_merges_any_number_of_runs():
     pick = random.Random(2)
     for k in range(9):
