@@ -1,8 +1,8 @@
 """Find benchmark items inside documents, however long the documents are.
 
-A document's windows of as many words as an item has get a SimHash of their weighted word shingles. A multi-index
-over blocks of the items' fingerprints finds every item within ``RADIUS`` bits: six blocks can't all differ in
-four bits or more. Each such window is then compared with the item exactly, by the weights of their shingles.
+A document's windows of as many words as an item has, or the whole document if it is shorter, get a SimHash of their
+weighted word shingles. A multi-index over blocks of the items' fingerprints finds every item within ``RADIUS`` bits: six
+blocks can't all differ in four bits or more. Each such window is then compared with the item exactly, by the weights of their shingles.
 
 A window can only be similar to an item if it holds one of its shingles, so windows without any benchmark shingle
 are passed over. Benchmarks are read in blocks of bounded size, each with a pass over the documents.
@@ -117,12 +117,11 @@ class ItemIndex:
             span = length - size + 1
             for run in np.split(at, np.flatnonzero(np.diff(at) > span) + 1):
                 a, b = max(0, int(run[0]) - span + 1), min(len(hashes), int(run[-1]) + span)
-                if b - a < span:
-                    continue
                 own = hashes[a:b]
+                width = min(span, len(own))  # a text shorter than the item is one window
                 sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(own, self.weight_of(own)), axis=0)])
-                for w, i in self.near(_fingerprints(sums[span:] - sums[:-span]), length):
-                    window = set(own[w : w + span].tolist())
+                for w, i in self.near(_fingerprints(sums[width:] - sums[:-width]), length):
+                    window = set(own[w : w + width].tolist())
                     shared = sum(self.weights[h] for h in window & self.sets[i].keys())
                     united = self.totals[i] + sum(self.weights.get(h, 1.0) for h in window) - shared
                     if shared >= least * united - 1e-9 and (shared / united, -a - w) > (best.get(i, (0, 0))[0], -best.get(i, (0, 0))[1]):

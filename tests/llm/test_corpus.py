@@ -96,6 +96,15 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [12, 13, 15]
 
 
+def test_items_are_found_in_documents_that_are_shorter(spark):
+    item = _prose(50)
+    docs = [(1, item[:-1]), (2, item[1:]), (3, item[:25] + item[26:]), (4, item[:30]), (5, item[:3])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in docs], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: round(r.similarity, 2) for r in find_items(docs, items).collect()} == {1: 0.98, 2: 0.98, 3: 0.82}
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [4, 5]
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = [("a", 100), ("b", 5), ("c", 60), ("d", 1000), (None, 0)]
     left, total, weights = dict(sizes), 1165.0, dict(zip(["a", "b", "c", "d", None], [1, 2, 3, 1, 2]))
