@@ -2,7 +2,11 @@
 
 A document's windows of as many words as an item has, or the whole document if it is shorter, get a SimHash of their
 weighted word shingles. A multi-index over blocks of the items' fingerprints finds every item within ``RADIUS`` bits: six
-blocks can't all differ in four bits or more. Each such window is then compared with the item exactly, by the weights of their shingles.
+blocks can't all differ in four bits or more. Each such window is then compared with the item exactly.
+
+A shingle weighs less the more benchmark texts share it, so that common phrases don't hide what is an item's own. Where
+that would lower a similarity, as for items that are alike, all shingles weigh the same; so both kinds of
+fingerprints are looked up.
 
 A window can only be similar to an item if it holds one of its shingles, so windows without any benchmark shingle
 are passed over. Benchmarks are read in blocks of bounded size, each with a pass over the documents.
@@ -10,8 +14,9 @@ are passed over. Benchmarks are read in blocks of bounded size, each with a pass
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrow_text import find_words, mix, shingles, slices
+from tallyspark.session import new_run_dir
 
 SHINGLE = 5
 #: At a similarity of 0.8 fingerprints differ in 10 bits of 64 on average, and in over 23 once in a million times.
@@ -45,41 +51,48 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def _item_shingles(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[int]]:
+    """Each item's number of words, its distinct shingles and a hash of all its words."""
+    words = find_words(_lowered(texts), plain=True)
+    hashes, count = words.hashes(), np.diff(words.first)
+    own = [np.zeros(0, np.uint64)] * len(texts)
+    for size in range(1, SHINGLE + 1):  # items shorter than a shingle are one as a whole
+        found, at = shingles(words, hashes, size)
+        first = np.searchsorted(words.texts()[at], np.arange(len(texts) + 1))
+        for i in np.flatnonzero((count == size) if size < SHINGLE else (count >= size)):
+            own[i] = np.unique(found[first[i] : first[i + 1]])
+    whole = [int.from_bytes(blake2b(hashes[a:b].tobytes(), digest_size=8).digest(), "little", signed=True) for a, b in zip(words.first[:-1], words.first[1:])]
+    return count, own, whole
+
+
 class ItemIndex:
-    """Items of a benchmark block, ready to be looked up by window."""
+    """Items of a benchmark block, ready to be looked up by window; ``held`` tells in how many texts of the benchmark a shingle is, if in several."""
 
-    def __init__(self, items: list[tuple[object, str]]):
-        words = find_words(_lowered(pa.array([t for _, t in items], pa.string())), plain=True)
-        hashes, count = words.hashes(), np.diff(words.first)
+    def __init__(self, items: list[tuple[object, str]], held: dict[int, int]):
+        count, own_shingles, _ = _item_shingles(pa.array([t for _, t in items], pa.string()))
         self.keys, self.lengths = [k for k, _ in items], count
-        self.sets: list[dict[int, float]] = [{} for _ in items]
-        held: Counter = Counter()
-        for size in range(1, SHINGLE + 1):  # items shorter than a shingle are one as a whole
-            found, at = shingles(words, hashes, size)
-            text = words.texts()[at]
-            for i in np.flatnonzero((count == size) if size < SHINGLE else (count >= size)):
-                self.sets[i] = dict.fromkeys(found[text == i].tolist(), 1.0)
-                held.update(self.sets[i].keys())
+        self.sets = [set(own.tolist()) for own in own_shingles]
         self.lengths_with = defaultdict(set)
         for n, own in zip(count.tolist(), self.sets):
             for h in own:
                 self.lengths_with[h].add(n)
-        self.weights = {h: 1 / n for h, n in held.items()}
+        self.weights = {h: 1 / held.get(h, 1) for own in self.sets for h in own}
         self.known = np.array(sorted(self.weights), np.uint64)
         self.known_weights = np.array([self.weights[h] for h in self.known.tolist()])
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.totals = [sum(self.weights[h] for h in s) for s in self.sets]
-        self.prints = np.zeros(len(items), np.uint64)
+        self.prints = np.zeros((2, len(items)), np.uint64)  # weighted and plain
         blocks = defaultdict(list)
         for i, own in enumerate(self.sets):
             if own:
-                h = np.array(list(own), np.uint64)
-                self.prints[i] = _fingerprints(_signs(h, self.weight_of(h)).sum(0, keepdims=True))[0]
-                for b, (width, shift) in enumerate(zip(_WIDTHS, _SHIFTS)):
-                    value = int(self.prints[i]) >> shift & (1 << width) - 1
-                    for flips in (f for n in range(_NEAR + 1) for f in combinations(range(width), n)):
-                        blocks[int(count[i]) << 16 | b << 12 | value ^ sum(1 << f for f in flips)].append(i)
+                h = own_shingles[i]
+                for plain, weights in enumerate((self.weight_of(h), np.ones(len(h)))):
+                    self.prints[plain, i] = _fingerprints(_signs(h, weights).sum(0, keepdims=True))[0]
+                    for b, (width, shift) in enumerate(zip(_WIDTHS, _SHIFTS)):
+                        value = int(self.prints[plain, i]) >> shift & (1 << width) - 1
+                        for flips in (f for n in range(_NEAR + 1) for f in combinations(range(width), n)):
+                            blocks[int(count[i]) << 16 | plain << 15 | b << 12 | value ^ sum(1 << f for f in flips)].append(i)
         self.entries = np.array(sorted(blocks), np.int64)
         self.members = [blocks[e] for e in self.entries.tolist()]
         self.windows = sorted({int(n) for n, s in zip(count, self.sets) if s})
@@ -95,18 +108,25 @@ class ItemIndex:
         near = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
         return at[self.known[near] == hashes[at]]
 
-    def near(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
-        """(window, item) for all items of ``length`` words within the radius of a window's fingerprint."""
+    def near(self, prints: np.ndarray, length: int, plain: int) -> set[tuple[int, int]]:
+        """(window, item) for all items of ``length`` words within the radius of a window's fingerprint, which is weighted or plain."""
         found = set()
         for b, (width, shift) in enumerate(zip(_WIDTHS, _SHIFTS)):
-            entry = (prints >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64) | length << 16 | b << 12
+            entry = (prints >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64) | length << 16 | plain << 15 | b << 12
             at = np.minimum(np.searchsorted(self.entries, entry), len(self.entries) - 1)
             for w in np.flatnonzero(self.entries[at] == entry).tolist():
                 found.update((w, i) for i in self.members[at[w]])
         if not found:
             return found
         pairs = np.array(list(found))
-        return set(map(tuple, pairs[np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]) <= RADIUS].tolist()))
+        return set(map(tuple, pairs[np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[plain, pairs[:, 1]]) <= RADIUS].tolist()))
+
+    def similarity(self, window: set[int], item: int) -> float:
+        """What a window shares with an item, of what either has: by weight or by number, whichever is more."""
+        both = window & self.sets[item]
+        shared = sum(self.weights[h] for h in both)
+        united = self.totals[item] + sum(self.weights.get(h, 1.0) for h in window) - shared
+        return max(shared / united, len(both) / (len(window) + len(self.sets[item]) - len(both)))
 
     def search(self, hashes: np.ndarray, size: int, at: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         """Of one text's shingles of ``size`` words, of which those ``at`` are known: by item its best similarity and where."""
@@ -119,13 +139,14 @@ class ItemIndex:
                 a, b = max(0, int(run[0]) - span + 1), min(len(hashes), int(run[-1]) + span)
                 own = hashes[a:b]
                 width = min(span, len(own))  # a text shorter than the item is one window
-                sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(own, self.weight_of(own)), axis=0)])
-                for w, i in self.near(_fingerprints(sums[width:] - sums[:-width]), length):
-                    window = set(own[w : w + width].tolist())
-                    shared = sum(self.weights[h] for h in window & self.sets[i].keys())
-                    united = self.totals[i] + sum(self.weights.get(h, 1.0) for h in window) - shared
-                    if shared >= least * united - 1e-9 and (shared / united, -a - w) > (best.get(i, (0, 0))[0], -best.get(i, (0, 0))[1]):
-                        best[i] = (shared / united, a + w)
+                found = set()
+                for plain, weights in enumerate((self.weight_of(own), np.ones(len(own)))):
+                    sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(own, weights), axis=0)])
+                    found |= self.near(_fingerprints(sums[width:] - sums[:-width]), length, plain)
+                for w, i in found:
+                    similarity = self.similarity(set(own[w : w + width].tolist()), i)
+                    if similarity >= least - 1e-9 and (similarity, -a - w) > (best.get(i, (0, 0))[0], -best.get(i, (0, 0))[1]):
+                        best[i] = (similarity, a + w)
         return best
 
     def matches(self, texts: pa.Array, least: float) -> Iterator[tuple[int, int, float, int]]:
@@ -147,9 +168,25 @@ def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[ItemIndex]:
     items = benchmark.select(F.col(key).alias("key"), F.col(text).alias("text"))
     words = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + words // (5 * BLOCK_WORDS)
+    items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n)))
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            _, own, whole = _item_shingles(part["text"])
+            sizes = [len(x) for x in own]
+            columns = [np.repeat(part["block"].to_numpy(), sizes), np.repeat(np.array(whole, np.int64), sizes), np.concatenate(own).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "words", "shingle"])
+
+    # Weights are those of the whole benchmark, however it is split; a text that is listed again counts once.
+    found = items.select("block", "text").mapInArrow(listed, "block long, words long, shingle long")
+    held = found.select("words", "shingle").distinct().groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    folder = new_run_dir(benchmark.sparkSession, "benchmark")
+    found.select("block", "shingle").distinct().join(held, "shingle").write.parquet(folder)
+    held = benchmark.sparkSession.read.parquet(folder)
     for block in range(n):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block)
-        index = ItemIndex([tuple(r) for r in own.sort("key", "text").collect()])
+        shared = held.where(F.col("block") == block).toArrow()
+        index = ItemIndex([tuple(r) for r in items.where(F.col("block") == block).select("key", "text").sort("key", "text").collect()],
+                          dict(zip(shared["shingle"].to_numpy().view(np.uint64).tolist(), shared["n"].to_pylist())))
         if index.windows:
             yield index
 

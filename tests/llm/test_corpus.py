@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.llm import decontamination
 from tallyspark.llm import suffix_tree_model as M
 from tallyspark.llm.decontamination import drop_contaminated, find_items
 from tallyspark.llm.jaccard_join import drop_similar, similar_texts
@@ -105,6 +106,19 @@ def test_items_are_found_in_documents_that_are_shorter(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [4, 5]
 
 
+@pytest.mark.parametrize("block_words", [200_000, 20])
+def test_items_that_are_alike_are_found_as_well_as_others(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    passage, once, thrice = _prose(40), _prose(50), _prose(50)
+    items = [once, thrice, thrice, [w.upper() for w in thrice], *(passage + _prose(10) for _ in range(4))]
+    changed = lambda words: " ".join(_prose(60) + words[:20] + ["changed"] + words[21:] + _prose(60))
+    docs = spark.createDataFrame([(i, changed(words)) for i, words in enumerate(items)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): round(r.similarity, 2) for r in find_items(docs, items).collect()}
+    assert {i: found.get((i, i)) for i in range(4)} == dict.fromkeys(range(4), 0.8)
+    assert all(found.get((i, i), 0) >= 0.8 for i in range(4, 8))
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = [("a", 100), ("b", 5), ("c", 60), ("d", 1000), (None, 0)]
     left, total, weights = dict(sizes), 1165.0, dict(zip(["a", "b", "c", "d", None], [1, 2, 3, 1, 2]))
