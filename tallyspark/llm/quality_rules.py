@@ -4,6 +4,10 @@ Natural prose shrinks by a factor that depends on its length. A text that Zstand
 better repeats itself, and one that it hardly packs is random characters. Both are judged over the
 whole text and over fixed chunks, so that one bad stretch in a long text counts too.
 
+Random letters shrink as well, since few bytes stand for them. But prose shrinks further than its bytes'
+frequencies explain, and random characters don't. This shows from about 2,000 bytes on; the
+factors of shorter prose and of random letters are the same, so random characters are kept there.
+
 The work is one pass over the texts without a shuffle, in slices of bounded size.
 """
 
@@ -26,17 +30,22 @@ _SYMBOLS = b"#*$%&|<>"
 
 @dataclass(frozen=True)
 class Band:
-    """Allowed factor of compression for texts of at least ``length`` bytes."""
+    """Allowed factor of compression for texts of at least ``length`` bytes, and the least gain over their bytes' frequencies."""
 
     length: int
     least: float
     most: float
+    gain: float = 0.0
 
 
-#: By length of the whole text; shorter ones than the first band's are too small to tell.
-TEXT_BANDS = (Band(64, 0.8, 3.5), Band(256, 1.1, 4.0), Band(1024, 1.3, 5.0), Band(8192, 1.4, 7.0))
+#: By length of the whole text; shorter ones than the first band's are too small to tell. The limits lie just outside
+#: the factors of prose in 26 languages and 13 scripts: Chinese shrinks least, Georgian and Thai most.
+TEXT_BANDS = (
+    Band(64, 0.8, 2.5), Band(128, 0.85, 3.0), Band(256, 0.9, 4.0), Band(512, 1.0, 5.2), Band(1024, 1.1, 5.0), Band(2048, 1.3, 5.0, 0.98), Band(4096, 1.4, 5.0, 1.03),
+    Band(8192, 1.6, 5.5, 1.03), Band(32768, 1.8, 7.0, 1.03),
+)
 #: By length of a chunk.
-CHUNK_BANDS = (Band(2048, 1.3, 6.0),)
+CHUNK_BANDS = (Band(2048, 1.3, 5.0, 0.98), Band(4096, 1.4, 5.0, 1.03))
 CHUNK_BYTES = 4096
 
 SCHEMA = (
@@ -45,9 +54,21 @@ SCHEMA = (
 )
 
 
-def _within(length: int, factor: float, bands: tuple[Band, ...]) -> bool:
-    band = next((b for b in reversed(bands) if length >= b.length), None)
-    return band is None or band.least <= factor <= band.most
+def _size_by_frequency(piece: bytes) -> float:
+    """The bytes that ``piece`` would take if each of its bytes were coded by its frequency alone."""
+    counts = np.bincount(np.frombuffer(piece, np.uint8))
+    counts = counts[counts > 0]
+    return float((counts * np.log2(len(piece) / counts)).sum()) / 8
+
+
+def _like_prose(piece: bytes, factor: float, bands: tuple[Band, ...], thorough: zstandard.ZstdCompressor) -> bool:
+    band = next((b for b in reversed(bands) if len(piece) >= b.length), None)
+    if band is None or not band.least <= factor <= band.most:
+        return band is None
+    if not band.gain:
+        return True
+    most = _size_by_frequency(piece) / band.gain
+    return len(piece) / factor <= most or len(thorough.compress(piece)) <= most
 
 
 def repeated_words(words: Words, size: int = 5) -> np.ndarray:
@@ -70,6 +91,7 @@ def _judge(texts: pa.Array) -> dict[str, list]:
     words = find_words(texts)
     whole, counts, repeats = data.tobytes(), np.diff(words.first).tolist(), repeated_words(words).tolist()
     packer = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    thorough = zstandard.ZstdCompressor(level=19, write_content_size=False)  # for what is in doubt
     factor = lambda piece: len(piece) / len(packer.compress(piece))
     out = {name: [] for name in (f.split()[0] for f in SCHEMA.split(", "))}
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
@@ -77,9 +99,9 @@ def _judge(texts: pa.Array) -> dict[str, list]:
         lines = [x for x in text.split(b"\n") if x.strip()]
         of_text = factor(text) if text else None
         cut = [text[k : k + CHUNK_BYTES] for k in range(0, len(text), CHUNK_BYTES)]
-        chunks = [(len(x), factor(x)) for x in cut if len(x) >= CHUNK_BANDS[0].length] if len(cut) > 1 else []
+        chunks = [(x, factor(x)) for x in cut if len(x) >= CHUNK_BANDS[0].length] if len(cut) > 1 else []
         failed = n < 10 or 100 * repeated > 20 * n
-        kept = not failed and _within(len(text), of_text, TEXT_BANDS) and all(_within(*c, CHUNK_BANDS) for c in chunks)
+        kept = not failed and _like_prose(text, of_text, TEXT_BANDS, thorough) and all(_like_prose(*c, CHUNK_BANDS, thorough) for c in chunks)
         for name, value in zip(out, (
             n, len(text.translate(None, _NOT_A_CHARACTER)), len(text) - len(text.translate(None, _SYMBOLS)), len(lines) - len(set(lines)), repeated,
             failed, kept, of_text, min((f for _, f in chunks), default=None), max((f for _, f in chunks), default=None),

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyspark.llm import quality_rules
 from tallyspark.llm.arrow_text import find_words, shingles
 from tallyspark.llm.elias_fano import Boundaries, pack
 from tallyspark.llm.page_text import align, blocks, extract_text, stream, template_texts
@@ -72,6 +73,31 @@ def test_quality_counts_and_verdicts(spark):
     assert (out[3].n_words, out[3].base_failed, out[5].n_dup_lines, out[2].n_repeat_words) == (0, True, 1, 160)
 
 
+def _kept(texts: list[str]) -> list[bool]:
+    return quality_rules._judge(pa.array(texts))["kept"]
+
+
+@pytest.mark.parametrize("size", [2100, 4000, 7000, 20_000, 50_000])
+@pytest.mark.parametrize("signs", ["abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz0123456789", "0123456789abcdef"])
+def test_random_characters_are_rejected(signs, size):
+    pick = random.Random(3)
+    words = lambda: " ".join("".join(pick.choices(signs, k=pick.randrange(2, 10))) for _ in range(size))[:size]
+    unbroken = lambda: "ten words stand before what is random in this text " + "".join(pick.choices(signs, k=size))
+    assert not any(_kept([make() for make in (words, unbroken) for _ in range(10)]))
+
+
+@pytest.mark.parametrize("band", quality_rules.TEXT_BANDS, ids=lambda b: str(b.length))
+def test_repetitive_texts_of_every_band_are_rejected(band):
+    # No five words repeat, so only the compression tells.
+    start = "a b c d e f g h i j "
+    assert _kept([start + "lalilu" * (2 * band.length // 6)]) == [False]
+
+
+def test_chinese_prose_is_kept():
+    text = "人人生而自由， 在尊严和权利上一律平等。 他们赋有理性和良心， 并应以兄弟关系的精神相对待。 人人有权享有生命、 自由和人身安全。 任何人不得使为奴隶或奴役； 一切形式的奴隶制度和奴隶买卖， 均应予以禁止。 任何人不得加以酷刑， 或施以残忍的、 不人道的或侮辱性的待遇或刑罚。"
+    assert _kept([text, text[:110]]) == [True, True]
+
+
 # A page made up for the test, with markup left open.
 PAGE = """<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">OK?</div>
 <article><h1>Big &amp; new</h1><p>First <b>part<br>goes</b> on<p>Second&nbsp;one</p><div class="share">Tweet</div><p>House style</p></article>
