@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyspark.llm.arrow_text import find_words, mix, shingles, slices
 from tallyspark.llm.components import connected_components
@@ -231,12 +232,8 @@ def _least_shared(n: Column, m: Column, percent: int) -> Column:
     return F.when(100 * F.least(n, m) >= SHORT * percent, tokens).otherwise(F.greatest(tokens - 1, F.lit(1)))
 
 
-def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``key``, ``n_shingles`` (its set's size) and ``component_id``, the smallest key that it reaches by links.
-
-    Texts without words have an empty set and link with nothing, so each is its own component. Rows with a null
-    key take part; their component is the smallest key that is not null, or null if there is none. ``percent`` is above 50.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
+    """Per row: key, node (a hash of its set), n, and ``least``, the smallest (key, node) that it reaches by links; null without words."""
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     spark = docs.sparkSession
@@ -293,10 +290,19 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str =
     groups = connected_components(spark, stored(links, "links"), f"{folder}/groups")
 
     placed = texts.drop("bits").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.where("n > 0").groupBy("component").agg(F.min("key").alias("least"))
-    return placed.join(smallest, "component", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("key")).alias("component_id")
-    )
+    known = F.when(F.col("key").isNotNull(), F.struct("key", "node"))
+    smallest = placed.where("n > 0").groupBy("component").agg(F.min(known).alias("least"))
+    return placed.join(smallest, "component", "left").select("key", "node", "n", F.when(F.col("n") > 0, F.col("least")).alias("least"))
+
+
+def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: ``key``, ``n_shingles`` (its set's size) and ``component_id``, the smallest key that it reaches by links.
+
+    Texts without words have an empty set and link with nothing, so each is its own component. Rows with a null
+    key take part; their component is the smallest key that is not null, or null if there is none. ``percent`` is above 50.
+    """
+    found = _grouped(docs, size, percent, key, text)
+    return found.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least.key")).otherwise(F.col("key")).alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,15 +313,24 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of linked ones: that with the smallest key, all columns unchanged.
 
-    Rows that repeat a key and its text count as one document. Texts without words all stay, but for such repeats, and
-    so do rows without a key.
+    Rows that repeat a key and its text count as one document; different texts under one key are judged each for itself. Texts
+    without words all stay, but for such repeats, and so do rows without a key.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "kept")
-    similar_texts(docs, size, percent, key, text).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    gone = found.where((F.col("n_shingles") > 0) & (F.col(key) != F.col("component_id"))).select(key).distinct()
-    rest = docs.join(gone, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
-    repeated = found.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    _grouped(docs, size, percent, key, text).where(F.col("key").isNotNull()).write.parquet(folder)
+    found = spark.read.parquet(folder).select(F.col("key").alias(key), F.col("node").alias("__node"), "n", "least")
+    same = [key, "__node"]
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            tokens, _, first = token_sets(part[text], size)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(_keys(tokens, first))], names=[*part.schema.names, "__node"])
+
+    rows = docs.mapInArrow(hashed, StructType([*docs.schema.fields, StructField("__node", LongType())]))
+    gone = found.where((F.col("n") > 0) & ((F.col(key) != F.col("least.key")) | (F.col("__node") != F.col("least.node")))).select(*same).distinct()
+    rest, columns = rows.join(gone, same, "left_anti"), [F.col(f"`{c}`") for c in docs.columns]
+    repeated = found.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same)
     if repeated.isEmpty():
-        return rest
-    return rest.join(repeated, key, "left_anti").unionByName(rest.join(repeated, key, "left_semi").dropDuplicates([key, text]))
+        return rest.select(*columns)
+    again = rest.join(repeated, same, "left_semi").withColumn("__blank", F.when(F.col("__node") == 0, F.col(text)))
+    return rest.join(repeated, same, "left_anti").select(*columns).unionByName(again.dropDuplicates([*same, "__blank"]).select(*columns))

@@ -87,6 +87,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.n) for r in drop_similar(docs).collect()) == [(0, "z"), (2, "y"), (4, "n")]
 
 
+def test_texts_that_share_a_key_are_judged_each_for_itself(spark):
+    copied, own, twin = (" ".join(_prose(50)) for _ in range(3))
+    docs = [(1, copied), (2, copied + " end"), (2, own), (3, twin), (3, twin + " end"), (4, ""), (4, " "), (4, "")]
+    kept = sorted(tuple(r) for r in drop_similar(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert [r for r in kept if r[0] != 3] == [(1, copied), (2, own), (4, ""), (4, " ")]
+    assert len(kept) == 5
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     items = [(1, " ".join(_prose(25))), (2, " ".join(_prose(40))), (3, "two words"), (4, None), (5, "")]
     docs = [(10, " ".join(_prose(300)) + "\n" + items[0][1].upper().replace(" ", ", ") + " " + " ".join(_prose(300))), (11, items[1][1]), (12, " ".join(_prose(500))), (13, None), (14, "so two words here"),
