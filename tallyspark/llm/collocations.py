@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from tallyspark.llm.arrow_text import Words, binary_view, mix, slices
 from tallyspark.session import new_run_dir
 
-#: Bytes of text in a shard, at most; a longer text is a shard of its own.
-SHARD_BYTES = 32 << 20
+#: Bytes of text that a task reads, on average. They are one shard, unless more than so many distinct phrases have to be held.
+SHARD_BYTES, HELD_PHRASES = 128 << 20, 6_000_000
+#: Bytes of text looked at together.
+BLOCK_BYTES = 8 << 20
 #: Bits in the table of surviving phrases.
 TABLE_BITS = 1 << 27
 #: Phrase lengths that each round of mining adds.
@@ -70,6 +72,19 @@ class Pieces:
         groups = np.array([_group_key(g) for g in part["group"].to_pylist()], np.uint64)
         self.keys = Words(data, self.starts, self.ends, self.starts).hashes(lower=True) ^ groups[self.text]
 
+    def phrases(self, sizes: tuple[int, ...], table: np.ndarray) -> np.ndarray:
+        """Keys of all phrases of these sizes of which every shorter part that was looked for before survives in ``table``."""
+        keys, good, out = self.keys, self.left > 0, []
+        for size in range(1, sizes[-1] + 1):
+            keys = _longer(keys, self.keys, size, _STEPS[0]) if size > 1 else keys
+            good &= self.left >= size
+            if size < sizes[0]:
+                good[good] = _survives(table, keys[good])
+            else:
+                out.append(keys[good])
+            good = good & np.append(good[1:], False)[: len(good)]
+        return np.concatenate(out)
+
     def second_keys(self) -> np.ndarray:
         """Hashes of the words that are independent of ``keys``."""
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SECOND[self.data])])
@@ -91,21 +106,13 @@ def _survives(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
 
 
-def _mine(words: np.ndarray, left: np.ndarray, least: int, sizes: tuple[int, ...], table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys and counts of a shard's phrases of these sizes that occur ``least`` times; shorter ones are looked up in ``table``."""
-    keys, good = words, np.ones(len(words), bool)
-    for size in range(1, sizes[-1] + 1):
-        if size > 1:
-            keys = _longer(keys, words, size, _STEPS[0])
-            good = good & np.append(good[1:], False)
-        at = np.flatnonzero(good & (left >= size))
-        good = np.zeros(len(words), bool)
-        if size < sizes[0]:
-            good[at] = _survives(table, keys[at])
-        elif len(at):
-            distinct, which, n = np.unique(keys[at], return_inverse=True, return_counts=True)
-            good[at] = (n >= least)[which]
-            yield distinct[n >= least], n[n >= least]
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with their counts added up."""
+    keys, n = map(np.concatenate, zip(*held))
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[new], np.add.reduceat(n[order], new) if len(new) else n
 
 
 def _survivors(rows: DataFrame, support: int, total: int) -> np.ndarray:
@@ -117,23 +124,24 @@ def _survivors(rows: DataFrame, support: int, total: int) -> np.ndarray:
         def shards(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...] = sizes) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
 
-            def found() -> Iterator[pa.RecordBatch]:
-                words, left = map(np.concatenate, zip(*held))
+            def found() -> pa.RecordBatch:
+                keys, n = _summed(held)
                 least = max(1, math.ceil(support * size / total))
-                for keys, n in [(None, [least - 1]), *_mine(words, left, least, sizes, known.value)]:
-                    own = pa.nulls(1, pa.int64()) if keys is None else pa.array(keys.view(np.int64))
-                    yield pa.RecordBatch.from_arrays([own, pa.array(np.asarray(n, np.int64) - (0 if keys is None else least - 1))], names=["phrase", "n"])
-
-            for part in slices(batches, "text"):
-                more = len(binary_view(part["text"])[0])
-                if held and size + more > SHARD_BYTES:
-                    yield from found()
-                    held, size = [], 0
+                keys, n = keys[n >= least], n[n >= least] - (least - 1)
+                # The row without a phrase tells how often any phrase may have occurred here unseen.
+                return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(keys.view(np.int64))]), pa.array(np.append(least - 1, n))], names=["phrase", "n"])
+
+            for part in slices(batches, "text", BLOCK_BYTES):
                 pieces = Pieces(part)
-                held.append((pieces.keys, pieces.left))
-                size += more
+                held.append(np.unique(pieces.phrases(sizes, known.value), return_counts=True))
+                size += len(pieces.data)
+                if sum(len(keys) for keys, _ in held[1:]) > len(held[0][0]):
+                    held = [_summed(held)]
+                    if len(held[0][0]) > HELD_PHRASES:
+                        yield found()
+                        held, size = [], 0
             if held:
-                yield from found()
+                yield found()
 
         folder = new_run_dir(spark, "phrases")
         rows.mapInArrow(shards, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).write.parquet(folder)
@@ -157,12 +165,12 @@ def count_phrases(docs: DataFrame, support: int = 100, text: str = "text", group
     """
     rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # Fewer shards mean a higher support in each, so small input files are read together.
-    rows = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, total // SHARD_BYTES))
-    table = docs.sparkSession.sparkContext.broadcast(_survivors(rows, support, total))
+    # Fewer shards mean a higher support in each, so small parts of the input are read together.
+    together = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, total // SHARD_BYTES))
+    table = docs.sparkSession.sparkContext.broadcast(_survivors(together, support, total))
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SHARD_BYTES // 4):
+        for part in slices(batches, "text", BLOCK_BYTES):
             pieces, groups = Pieces(part), part["group"].to_pylist()
             names, of = np.unique(np.array(groups, object), return_inverse=True)
             out = [(g, 0, b"", n) for g, n in zip(names, np.bincount(of[pieces.text], minlength=len(names)).tolist())]

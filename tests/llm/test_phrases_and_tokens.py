@@ -43,9 +43,10 @@ def plain_collocations(rows, support, most, covered):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard", [400, 1 << 20])
-def test_collocations_match_a_plain_count(spark, monkeypatch, shard):
-    monkeypatch.setattr(collocations, "SHARD_BYTES", shard)
+@pytest.mark.parametrize("held", [50, 1 << 20])
+def test_collocations_match_a_plain_count(spark, monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD_PHRASES", held)
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 400)
     rng, words = random.Random(4), ["new", "York", "city", "é", "中文", "of", "The", "the", "a\x0bb", "x.y", "end,"]
     texts = [rng.choice([" ", "  ", "\t"]).join(rng.choices(words, k=rng.randrange(40))) for _ in range(300)]
     rows = [(t, rng.choice(["en", "en", "fr", None])) for t in texts] + [(None, "en"), ("", None), (" \n.", "de"), (texts[0], "en")]
