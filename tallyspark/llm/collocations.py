@@ -26,9 +26,9 @@ from tallyspark.llm.arrow_text import Words, binary_view, mix, slices
 from tallyspark.session import new_run_dir
 
 #: Bytes of text that a task reads, on average. They are one shard, unless more than so many distinct phrases have to be held.
-SHARD_BYTES, HELD_PHRASES = 128 << 20, 6_000_000
+SHARD_BYTES, HELD_PHRASES = 128 << 20, 4_000_000
 #: Bytes of text looked at together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 #: Bits in the table of surviving phrases.
 TABLE_BITS = 1 << 27
 #: Phrase lengths that each round of mining adds.
@@ -42,6 +42,7 @@ _GAP[[9, 32]] = True
 _STEPS = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 _SECOND = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SECOND[65:91] = _SECOND[97:123]
+_SECOND[_GAP] = 0
 
 
 @lru_cache(maxsize=4096)
@@ -66,7 +67,7 @@ class Pieces:
         ends[inner - 1] = word[inner - 1]
         self.starts, self.ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.data, self.text = data, np.searchsorted(offsets, self.starts, "right") - 1
-        cuts = np.concatenate([[0], np.cumsum(_CUT[data])])[self.starts] + self.text
+        cuts = np.cumsum(_CUT[data], dtype=np.int32)[self.starts] + self.text
         last = np.flatnonzero(np.diff(cuts, append=-1))
         self.left = last[np.searchsorted(last, np.arange(len(cuts)))] - np.arange(len(cuts)) + 1
         groups = np.array([_group_key(g) for g in part["group"].to_pylist()], np.uint64)
@@ -87,8 +88,7 @@ class Pieces:
 
     def second_keys(self) -> np.ndarray:
         """Hashes of the words that are independent of ``keys``."""
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SECOND[self.data])])
-        return mix(sums[self.ends] - sums[self.starts])
+        return mix(np.add.reduceat(_SECOND[self.data], self.starts)) if len(self.starts) else self.keys
 
     def phrase(self, at: int, size: int) -> bytes:
         """The text of ``size`` words from word ``at`` on, joined by single spaces."""
@@ -106,13 +106,14 @@ def _survives(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
 
 
-def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with their counts added up."""
-    keys, n = map(np.concatenate, zip(*held))
-    order = np.argsort(keys)
-    keys = keys[order]
-    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[new], np.add.reduceat(n[order], new) if len(new) else n
+def _added(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising ``keys`` and their counts, with the phrases of one more block."""
+    more, n = np.unique(more, return_counts=True)
+    at = np.searchsorted(keys, more)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == more[known]
+    counts[at[known]] += n[known].astype(np.int32)
+    return np.insert(keys, at[~known], more[~known]), np.insert(counts, at[~known], n[~known])
 
 
 def _survivors(rows: DataFrame, support: int, total: int) -> np.ndarray:
@@ -122,25 +123,22 @@ def _survivors(rows: DataFrame, support: int, total: int) -> np.ndarray:
         known = spark.sparkContext.broadcast(table)
 
         def shards(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...] = sizes) -> Iterator[pa.RecordBatch]:
-            held, size = [], 0
-
             def found() -> pa.RecordBatch:
-                keys, n = _summed(held)
                 least = max(1, math.ceil(support * size / total))
-                keys, n = keys[n >= least], n[n >= least] - (least - 1)
+                often, n = keys[counts >= least], counts[counts >= least].astype(np.int64) - (least - 1)
                 # The row without a phrase tells how often any phrase may have occurred here unseen.
-                return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(keys.view(np.int64))]), pa.array(np.append(least - 1, n))], names=["phrase", "n"])
+                return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(often.view(np.int64))]), pa.array(np.append(least - 1, n))], names=["phrase", "n"])
 
+            new = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
+            keys, counts, size = new
             for part in slices(batches, "text", BLOCK_BYTES):
                 pieces = Pieces(part)
-                held.append(np.unique(pieces.phrases(sizes, known.value), return_counts=True))
+                keys, counts = _added(keys, counts, pieces.phrases(sizes, known.value))
                 size += len(pieces.data)
-                if sum(len(keys) for keys, _ in held[1:]) > len(held[0][0]):
-                    held = [_summed(held)]
-                    if len(held[0][0]) > HELD_PHRASES:
-                        yield found()
-                        held, size = [], 0
-            if held:
+                if len(keys) > HELD_PHRASES:
+                    yield found()
+                    keys, counts, size = new
+            if size:
                 yield found()
 
         folder = new_run_dir(spark, "phrases")
