@@ -29,6 +29,8 @@ from tallyspark.session import new_run_dir
 SHARD_BYTES, HELD_PHRASES = 128 << 20, 4_000_000
 #: Bytes of text looked at together.
 BLOCK_BYTES = 3 << 20
+#: Distinct surviving phrases whose texts a task holds before it hands on their counts.
+HELD_TEXTS = 400_000
 #: Bits in the table of surviving phrases.
 TABLE_BITS = 1 << 27
 #: Phrase lengths that each round of mining adds.
@@ -168,11 +170,20 @@ def count_phrases(docs: DataFrame, support: int = 100, text: str = "text", group
     table = docs.sparkSession.sparkContext.broadcast(_survivors(together, support, total))
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, list] = {}
+
+        def handed_on() -> pa.RecordBatch:
+            kinds = pa.string(), pa.int32(), pa.binary(), pa.int64()
+            lang, size, phrase, n = map(pa.array, zip(*held.values()), kinds)
+            return pa.RecordBatch.from_arrays([lang, size, phrase.cast(pa.string()), n], names=["lang", "size", "phrase", "n"])
+
         for part in slices(batches, "text", BLOCK_BYTES):
             pieces, groups = Pieces(part), part["group"].to_pylist()
             names, of = np.unique(np.array(groups, object), return_inverse=True)
-            out = [(g, 0, b"", n) for g, n in zip(names, np.bincount(of[pieces.text], minlength=len(names)).tolist())]
-            keys, others, words = pieces.keys, pieces.second_keys(), pieces.second_keys()
+            for group, n in zip(names, np.bincount(of[pieces.text], minlength=len(names)).tolist()):
+                held.setdefault((group,), [group, 0, b"", 0])[3] += n
+            keys, words = pieces.keys, pieces.second_keys()
+            others = words
             for size in range(1, LONGEST + 1):
                 if size > 1:
                     keys, others = _longer(keys, pieces.keys, size, _STEPS[0]), _longer(others, words, size, _STEPS[1])
@@ -180,10 +191,17 @@ def count_phrases(docs: DataFrame, support: int = 100, text: str = "text", group
                 at = at[_survives(table.value, keys[at])]
                 at = at[np.lexsort((others[at], keys[at]))]  # 128 bits tell phrases apart
                 new = np.flatnonzero(np.append(True, (np.diff(keys[at]) != 0) | (np.diff(others[at]) != 0))[: len(at)])
-                first, n = at[new].tolist(), np.diff(new, append=len(at)).tolist()
-                out += [(groups[pieces.text[a]], size, pieces.phrase(a, size), k) for a, k in zip(first, n)]
-            lang, sizes, phrases, n = zip(*out)
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
+                first, n = at[new], np.diff(new, append=len(at)).tolist()
+                for key, other, a, k in zip(keys[first].tolist(), others[first].tolist(), first.tolist(), n):
+                    if row := held.get((key, other)):
+                        row[3] += k
+                    else:
+                        held[key, other] = [groups[pieces.text[a]], size, pieces.phrase(a, size), k]
+            if len(held) > HELD_TEXTS:
+                yield handed_on()
+                held.clear()
+        if held:
+            yield handed_on()
 
     counted = rows.mapInArrow(counts, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= support) | (F.col("size") == 0) & (F.col("n") > 0))
