@@ -46,6 +46,9 @@ def evaluate_formulas(
     view = f"tally_composite_{uuid.uuid4().hex}"
     aligned.createOrReplaceGlobalTempView(view)
     lenient = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if lenient.conf.isModifiable(key):
+            lenient.conf.set(key, value)
     lenient.conf.set("spark.sql.ansi.enabled", "false")
     src = lenient.table(f"global_temp.{view}")
     out = src.select(*dimensions, *[F.expr(f).alias(n) for n, f in formulas])

@@ -50,12 +50,12 @@ def base_metric(source: DataFrame, metric: Metric, scope: Sequence[str] = DEFAUL
         return rows.select(*scope_cols, *dims)
     if not metric.dimensions:
         aggs = [
-            _aggregate(fn, F.col(f.strip()) if cond is None else F.when(cond, F.col(f.strip()))).alias(output_name(f))
-            for f, fn in metric.measures
+            _aggregate(fn, F.col(f.strip()) if cond is None else F.when(cond, F.col(f.strip()))).alias(name)
+            for f, fn, name in metric.outputs
         ]
         return source.groupBy(*scope_cols).agg(*aggs)
     rows = source if cond is None else source.where(cond)
-    aggs = [_aggregate(fn, F.col(f.strip())).alias(output_name(f)) for f, fn in metric.measures]
+    aggs = [_aggregate(fn, F.col(f.strip())).alias(name) for f, fn, name in metric.outputs]
     return rows.groupBy(*scope_cols, *dims).agg(*aggs)
 
 
@@ -74,9 +74,9 @@ def period_metric(
     label = period_label(metric.predicates)
     chosen = daily.where(cond)
     dims = [output_name(d) for d in metric.dimensions]
-    aggs = [_aggregate(fn, F.col(output_name(f))).alias(output_name(f)) for f, fn in metric.measures]
+    aggs = [_aggregate(fn, F.col(output_name(f))).alias(name) for f, fn, name in metric.outputs]
     grouped = chosen.groupBy(*scope, *dims).agg(*aggs)
     return grouped.select(
-        *scope, F.lit(label).alias("period"), *dims, *[output_name(f) for f, _ in metric.measures]
+        *scope, F.lit(label).alias("period"), *dims, *[name for _, _, name in metric.outputs]
     )
 

@@ -10,6 +10,7 @@ product facts, which the wide account fact joins within the same tenant and date
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,19 +86,36 @@ def load_fact(
     mapping: Mapping,
     registry: DimensionRegistry = DEFAULT_DIMENSIONS,
     current: bool = True,
+    scope: Sequence[str] = SCOPE,
 ) -> DataFrame:
     """Map one extract into its fact for every tenant and date it holds.
 
-    Output: tenant, work_date (date), then the fact's fields in order.
+    Output: tenant, work_date (date), then the fact's fields in order. A longer
+    ``scope`` keeps more columns of the extract, and latest loads are chosen within it.
     """
-    key_col = extract.columns[dict(mapping.positions)[fact.key] - 1]
-    rows = current_rows(extract, [*SCOPE, key_col]) if current else extract
-    mapped = map_columns(rows, mapping, keep=SCOPE)
-    typed = conform_schema(mapped, fact, keep=SCOPE)
+    key_col = extract.columns[(mapping.key or dict(mapping.positions)[fact.key]) - 1]
+    rows = current_rows(extract, [*scope, key_col]) if current else extract
+    mapped = map_columns(rows, mapping, keep=tuple(scope))
+    typed = conform_schema(mapped, fact, keep=tuple(scope))
     expanded = expand_dimensions(typed, fact, as_of=F.col("work_date"), registry=registry)
-    return expanded.select(
-        "tenant", F.to_date("work_date", "yyyyMMdd").alias("work_date"), *[f.name for f in fact.fields]
-    )
+    dated = expanded.withColumn("work_date", F.to_date("work_date", "yyyyMMdd"))
+    return dated.select(*scope, *[f.name for f in fact.fields])
+
+
+def load_fact_from(extracts: dict[str, DataFrame], fact: Fact, mappings: Sequence[Mapping]) -> DataFrame:
+    """One fact from several extracts, given by name: each one's current rows, never merged.
+
+    A field that an extract's mapping leaves out is null in its rows, a dimension's
+    whole struct included. A field that no extract feeds is a null text.
+    """
+    parts = []
+    for mapping in mappings:
+        fed = {name for name, position in mapping.positions if position is not None}
+        part = Fact(fact.name, tuple(f for f in fact.fields if f.name in fed))
+        parts.append(load_fact(extracts[mapping.source], part, mapping))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    missing = {f.name: F.lit(None).cast("string") for f in fact.fields if f.name not in rows.columns}
+    return rows.withColumns(missing).select(*SCOPE, *[f.name for f in fact.fields])
 
 
 def extract(spark: SparkSession, data_dir: str, name: str, work_dates: Sequence[str] | None = None) -> DataFrame:
@@ -123,7 +141,10 @@ def product_fact(spark: SparkSession, data_dir: str, work_dates: Sequence[str] |
 
 
 def wide_account(
-    accounts: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None
+    accounts: DataFrame,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    scope: Sequence[str] = SCOPE,
 ) -> DataFrame:
     """The account fact with customer and product attributes of the same tenant and date."""
     related = {}
@@ -131,7 +152,7 @@ def wide_account(
         related[CUSTOMER.name] = (customers, CUSTOMER)
     if products is not None:
         related[PRODUCT.name] = (products, PRODUCT)
-    return star_join(accounts, ACCOUNT, related)
+    return star_join(accounts, ACCOUNT, related, scope)
 
 
 def wide_account_fact(spark: SparkSession, data_dir: str, customers: bool = True, products: bool = True) -> DataFrame:

@@ -102,7 +102,7 @@ def _typed(long: DataFrame, source: DataFrame, i: int, m: Metric, scope: Sequenc
     rows = long.where(F.col("metric") == i)
     dim_types = {d: source.select(F.col(d.strip())).schema.fields[0].dataType for d in m.dimensions}
     measures = []
-    for j, (f, fn) in enumerate(m.measures):
+    for j, (_, fn, name) in enumerate(m.outputs):
         fn = fn.strip().lower()
         pick = {
             "sum": F.col("total"),
@@ -110,19 +110,18 @@ def _typed(long: DataFrame, source: DataFrame, i: int, m: Metric, scope: Sequenc
             "min": F.col("low"),
             "max": F.col("high"),
         }.get(fn, F.col("total") / F.col("n"))
-        measures.append(F.max(F.when(F.col("measure") == j, pick)).alias(output_name(f)))
+        measures.append(F.max(F.when(F.col("measure") == j, pick)).alias(name))
     wide = rows.groupBy(*scope, "dims").agg(*measures)
     source_types = dict(source.dtypes)
     out = wide.select(
         *scope,
         *[F.col("dims")[k].cast(dim_types[d]).alias(output_name(d)) for k, d in enumerate(m.dimensions)],
-        *[output_name(f) for f, _ in m.measures],
+        *[name for _, _, name in m.outputs],
     )
     # Measures keep the type a direct aggregate would give: sums and extremes of the field's type.
     casts = []
-    for f, fn in m.measures:
+    for f, fn, name in m.outputs:
         t = source_types.get(f.strip())
-        name = output_name(f)
         if fn.strip().lower() in ("min", "max", "sum") and t in ("int", "bigint", "smallint"):
             casts.append(F.col(name).cast("bigint" if fn.strip().lower() == "sum" else t).alias(name))
         else:

@@ -40,6 +40,20 @@ def write_snapshots(df: DataFrame, path: str, scope: Sequence[str] = SNAPSHOT_SC
     )
 
 
+def write_redone(df: DataFrame, path: str, redone: DataFrame, scope: Sequence[str] = SNAPSHOT_SCOPE) -> None:
+    """Replace every snapshot listed in ``redone`` by its rows in ``df``; others stay.
+
+    ``df`` has rows of listed snapshots only and is read twice, so store it first if it
+    is costly. A listed snapshot without rows is
+    emptied, which dynamic overwrite alone would not do. Listed snapshots are few: one
+    row for each tenant and date.
+    """
+    write_snapshots(df, path, scope)
+    gone = redone.select(*scope).distinct().join(df.select(*scope).distinct(), list(scope), "left_anti")
+    for row in gone.collect():
+        replace_snapshot(df.limit(0), path, row.asDict())
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back, so that several uses compute it once."""
     df.write.parquet(path)

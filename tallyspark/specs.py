@@ -8,6 +8,7 @@ which collects those small tables to the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Iterable
 
@@ -50,12 +51,15 @@ class Fact:
 class Mapping:
     """Which extract column (1-based position) feeds each fact field.
 
-    A field mapped to ``None`` has no source and stays null.
+    A field mapped to ``None`` has no source and stays null. ``key`` is the position
+    of the column that identifies the extract's rows, by default the one that feeds
+    the fact's key.
     """
 
     source: str
     fact: str
     positions: tuple[tuple[str, int | None], ...]
+    key: int | None = None
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,40 @@ class Metric:
     def predicate_map(self) -> dict[str, Predicate]:
         return {p.name.strip(): p for p in self.predicates}
 
+    @property
+    def outputs(self) -> tuple[tuple[str, str, str], ...]:
+        """``(field, aggregate, column)`` of every measure.
+
+        The column has the field's name. A field with several aggregates gives one
+        column for each: ``bal_sum`` and ``bal_avg``.
+        """
+        uses = Counter(f.strip() for f, _ in self.measures)
+        return tuple(
+            (f, fn, output_name(f) + (f"_{fn.strip().lower()}" if uses[f.strip()] > 1 else "")) for f, fn in self.measures
+        )
+
+
+@dataclass(frozen=True)
+class CompositeInput:
+    """A metric under the alias that formulas use.
+
+    A daily metric is bound to the composite's work date, a period metric to the
+    period of its own filters. ``predicates`` choose another period for it.
+    """
+
+    alias: str
+    metric: str
+    predicates: tuple[Predicate, ...] = ()
+
+
+@dataclass(frozen=True)
+class Composite:
+    """Formulas over aligned metrics: ``formulas`` are ``(column, expression)`` pairs."""
+
+    name: str
+    formulas: tuple[tuple[str, str], ...]
+    inputs: tuple[CompositeInput, ...]
+
 
 def output_name(field_name: str) -> str:
     """Column name of a metric field: ``sex.value`` becomes ``sex_value``."""
@@ -157,3 +195,46 @@ def build_metrics(
             )
         )
     return out
+
+
+def composites_from_tables(fields: DataFrame, inputs: DataFrame, filters: DataFrame) -> list[Composite]:
+    """Build composite specs from their definition tables, which are small and fixed in size.
+
+    ``fields``: composite_name, field_seq, field_name, field_exp. ``inputs``:
+    composite_name, alias, index_name. ``filters``: composite_name, alias, field_name,
+    oper_name, oper_value; an input without rows here keeps its own binding. Neither
+    the order of the rows nor repeated rows matter.
+    """
+    formulas: dict[str, list] = {}
+    for r in sorted(set(fields.select("composite_name", "field_seq", "field_name", "field_exp").collect())):
+        formulas.setdefault(r.composite_name, []).append((r.field_name, r.field_exp))
+    periods: dict[tuple[str, str], list[Predicate]] = {}
+    for r in sorted(set(filters.select("composite_name", "alias", "field_name", "oper_name", "oper_value").collect())):
+        chosen = periods.setdefault((r.composite_name, r.alias), [])
+        chosen.append(Predicate(f"p{len(chosen)}", r.field_name, r.oper_name, r.oper_value))
+    bound: dict[str, list[CompositeInput]] = {}
+    for r in sorted(set(inputs.select("composite_name", "alias", "index_name").collect())):
+        chosen = tuple(periods.get((r.composite_name, r.alias), ()))
+        bound.setdefault(r.composite_name, []).append(CompositeInput(r.alias, r.index_name, chosen))
+    return [Composite(name, tuple(exps), tuple(bound.get(name, ()))) for name, exps in formulas.items()]
+
+
+def facts_from_tables(fields: DataFrame, mappings: DataFrame) -> list[tuple[Fact, tuple[Mapping, ...]]]:
+    """Build fact specs, each with the mappings of all extracts that feed it.
+
+    ``fields``: fact_name, field_seq, field_name, value_type, dimension (a dimension
+    class or null). ``mappings``: fact_name, source_name, field_name, position (1-based
+    column of the extract). An extract's first column identifies its rows. Neither the
+    order of the rows nor repeated rows matter.
+    """
+    declared: dict[str, list[Field]] = {}
+    columns = "fact_name", "field_seq", "field_name", "value_type", "dimension"
+    for r in sorted(set(fields.select(*columns).collect()), key=lambda r: r[:3]):
+        declared.setdefault(r.fact_name, []).append(Field(r.field_name, r.value_type or "String", r.dimension))
+    positions: dict[tuple[str, str], list[tuple[str, int]]] = {}
+    for r in sorted(set(mappings.select("fact_name", "source_name", "field_name", "position").collect())):
+        positions.setdefault((r.fact_name, r.source_name), []).append((r.field_name, r.position))
+    return [
+        (Fact(name, tuple(own)), tuple(Mapping(source, fact, tuple(p), key=1) for (fact, source), p in positions.items() if fact == name))
+        for name, own in declared.items()
+    ]
