@@ -34,9 +34,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     earlier, later = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
     total = F.sum("source_size").over(Window.partitionBy())
     level = (total - F.coalesce(F.sum("cap").over(earlier), F.lit(0.0))) / F.sum("weight").over(later)
-    levels = weighed.withColumn("level", level).withColumn("full", F.col("cap") <= F.col("level") * F.col("weight"))
+    levels = weighed.withColumn("level", level).withColumn("turn", F.row_number().over(filling)).withColumn("full", F.col("cap") <= F.col("level") * F.col("weight"))
     # The first source that doesn't fill up sets the level of all that don't.
-    shared = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(Window.partitionBy())["level"]
+    shared = F.min(F.when(~F.col("full"), F.struct("turn", "level"))).over(Window.partitionBy())["level"]
     return levels.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(shared * F.col("weight")).alias("target"))
 
 

@@ -196,3 +196,24 @@ def test_scores_match_plain_counts(spark, rows):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
         assert r.score < 0
+
+
+def _filled(sizes: list[int], weights: tuple[int, ...]) -> list[float]:
+    """Targets by raising one level for all until the total is used up."""
+    own, caps = [weights[i % len(weights)] for i in range(len(sizes))], [3 * s for s in sizes]
+    low, high = 0.0, float(max(caps, default=0))
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(c, w * level) for c, w in zip(caps, own)) < sum(sizes) else (low, level)
+    return [min(c, w * high) for c, w in zip(caps, own)]
+
+
+def test_targets_match_a_rising_level_whatever_the_sizes(spark):
+    pick = random.Random(21)
+    cases = [[100, 200], [100, 200, 300], [5] * 7, [0, 0], [0, 9], [1, 10**12]]
+    cases += [[pick.choice([0, 1, 10, 200, 3000]) * pick.randrange(1, 4) for _ in range(pick.randrange(1, 9))] for _ in range(8)]
+    for sizes in cases:
+        rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long").coalesce(1)
+        got = [r.target for r in source_targets(rows).orderBy("source").collect()]
+        assert got == pytest.approx(_filled(sizes, (1, 2, 3)), rel=1e-6, abs=1e-6), sizes
+        assert sum(got) == pytest.approx(sum(sizes))
