@@ -36,6 +36,8 @@ BILL_KEY_PATTERN = "账单编号"
 REFUND_HEADER = "退款金额"
 COMPENSATION_HEADER = "赔款金额"
 SETTLED_AMOUNT_HEADER = "结算金额"
+SHIPPED_HEADER = "发货时间"
+SETTLED_HEADER = "结算时间"
 
 
 def file_name(path: Column) -> Column:
@@ -170,6 +172,32 @@ def first_supplier(ship_lines: DataFrame) -> DataFrame:
     )
 
 
+def first_day(lines: DataFrame, header_name: str, day: str) -> DataFrame:
+    """Per key, the earliest date under a header: the leading yyyy-MM-dd of its cells; other cells have none."""
+    text = F.substring(F.regexp_replace(cell_under(header_name), r"(?U)^\s+", ""), 1, 10)
+    found = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    dated = lines.select("order_key", found.alias(day)).dropna()
+    return dated.groupBy("order_key").agg(F.min(day).alias(day))
+
+
+def full_lines(ship: DataFrame, settle: DataFrame, claims: DataFrame) -> DataFrame:
+    """The lines of all reports with their whole content: report, source_file, source_row, header, cells.
+
+    A line has as many cells as its header; an empty one is null. Payable claims get the
+    order key and the supplier as two more columns, ``orderid`` and ``sender``.
+    """
+    cells = F.transform("header", lambda _, i: F.nullif(F.try_element_at(F.col("cells"), i + 1), F.lit("")))
+
+    def report(tag: str, lines: DataFrame, names: Column, values: Column) -> DataFrame:
+        return lines.select(F.lit(tag).alias("report"), "source_file", "source_row", names.alias("header"), values.alias("cells"))
+
+    sent = claims_with_supplier(claims, ship)
+    names = F.concat("header", F.array(F.lit("orderid"), F.lit("sender")))
+    out = report(REPORT_TAGS[0], unsettled(ship, settle), F.col("header"), cells)
+    out = out.unionByName(report(REPORT_TAGS[1], unshipped(settle, ship), F.col("header"), cells))
+    return out.unionByName(report(REPORT_TAGS[2], sent, names, F.concat(cells, F.array("order_key", "supplier"))))
+
+
 def payable_claims(claim_lines: DataFrame) -> DataFrame:
     """Claim lines whose refund or compensation is above zero."""
     with_amounts = claim_lines.withColumn("refund", parse_amount(cell_under(REFUND_HEADER))).withColumn(

@@ -14,6 +14,7 @@ from tallyspark.functions.dimensions import DEFAULT_DIMENSIONS, born_before_1970
 from tallyspark.functions.predicates import calendar_filter, predicate_sql
 from tallyspark.operators.composite import composite
 from tallyspark.operators.current import current_rows
+from tallyspark.operators.history import versions
 from tallyspark.operators.mapping import conform_schema, expand_dimensions, map_columns
 from tallyspark.operators.metrics import base_metric, metric_condition, period_metric
 from tallyspark.plans.facts import (
@@ -532,3 +533,10 @@ def dormant_accounts(spark: SparkSession, data_dir: str, days: int = DORMANT_AFT
         F.sum(F.when(dormant, F.col("bal"))).alias("dormant_bal"),
         F.count_if(activity.isNull()).alias("unknown_activity"),
     )
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a customer's attributes with the snapshot dates between which it was valid."""
+    current = current_rows(table(spark, data_dir, "cust_snap"), ["tenant", "work_date", "cust_no"])
+    dated = current.withColumn("work_date", F.to_date("work_date", "yyyyMMdd"))
+    return versions(dated, ["tenant", "cust_no"], "work_date", ["sex", "org", "birth", "marriage"])

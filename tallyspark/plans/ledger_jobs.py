@@ -14,8 +14,10 @@ from tallyspark.functions.keys import normalize_key, parse_amount
 from tallyspark.operators import ledger as L
 from tallyspark.plans.facts import table
 from tallyspark.session import new_run_dir
+from tallyspark.sources.records import read_records, write_records
 from tallyspark.sources.snapshots import stored
 
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, data_dir, "ledger_files"), table(spark, data_dir, "ledger_lines")
 
@@ -298,6 +300,44 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.select("report", "source_file", "rows")
 
 
+def full_line_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three reports with all columns of the reported lines and read them back."""
+    ship, settle = _lines(spark, data_dir, L.SHIP), _lines(spark, data_dir, L.SETTLE)
+    reports = L.full_lines(ship, settle, _lines(spark, data_dir, L.CLAIMS, require_key=False))
+    folder = new_run_dir(spark, "full_reports")
+    reports = stored(reports, f"{folder}/lines")
+    write_records(reports, f"{folder}/reports", ["report", "source_file"], "source_row")
+    return read_records(spark, f"{folder}/reports", ["report", "source_file"], reports.agg(F.max(F.size("header"))).first()[0] or 1)
+
+
+def settlement_delay_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from an order's first shipment to its first settlement, per supplier."""
+    ship = _lines(spark, data_dir, L.SHIP)
+    shipped = L.first_day(ship, L.SHIPPED_HEADER, "shipped")
+    settled = L.first_day(_lines(spark, data_dir, L.SETTLE), L.SETTLED_HEADER, "settled")
+    orders = shipped.join(settled, "order_key").join(L.first_supplier(ship), "order_key")
+    days = F.datediff("settled", "shipped")
+    return orders.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(days).alias("avg_days"),
+        F.median(days).alias("median_days"),  # exact: it counts how often each number of days occurs
+        F.max(days).cast("bigint").alias("max_days"),
+    )
+
+
+def supplier_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and supplier: amounts settled, charged back for claims, and what is left."""
+    ship, nothing = L.first_supplier(_lines(spark, data_dir, L.SHIP)), F.lit(None).cast("double")
+    settle, claims = _lines(spark, data_dir, L.SETTLE), L.payable_claims(_lines(spark, data_dir, L.CLAIMS, require_key=False))
+    keys = ["source_file", "source_row", "order_key", F.col("folder").alias("month")]
+    amount = parse_amount(L.cell_under(L.SETTLED_AMOUNT_HEADER))
+    rows = settle.select(*keys, amount.alias("settled"), nothing.alias("refund"), nothing.alias("compensation"))
+    rows = L.lookup(rows.unionByName(claims.select(*keys, nothing.alias("settled"), "refund", "compensation")), ship)
+    sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("settled", "refund", "compensation")]
+    net = F.round(F.col("settled") - F.col("refund") - F.col("compensation"), 2)
+    return rows.groupBy("month", "supplier").agg(*sums).withColumn("net", net)
+
+
 # Months carried forward by default.
 CARRY_PERIODS = ("202410", "202411", "202412")
 

@@ -129,7 +129,9 @@ def _typed(long: DataFrame, source: DataFrame, i: int, m: Metric, scope: Sequenc
     return out.select(*scope, *[output_name(d) for d in m.dimensions], *casts)
 
 
-def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], root: str) -> list[tuple[Metric, str]]:
+def run_metric_batch(
+    sources: dict[str, DataFrame], metrics: Iterable[Metric], root: str, rerun: bool = False
+) -> list[tuple[Metric, str]]:
     """Compute and store daily metrics, reading each source once.
 
     Per source, metrics whose aggregates are sum, avg, count, min or max are
@@ -137,8 +139,19 @@ def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], r
     memory while each metric is written. Other metrics (detail metrics, other
     aggregates) run on their own. Each metric is stored per tenant and date under
     ``root/<metric>``. A metric whose source is unknown or lacks one of its fields
-    cannot run: it is logged as a warning and absent from the returned list.
+    cannot run: it is logged as a warning and absent from the returned list. With
+    ``rerun`` the root may hold earlier results; snapshots of the sources for which a
+    metric has no rows any more are emptied.
     """
+
+    def store(result: DataFrame, m: Metric, source: DataFrame) -> None:
+        path = f"{root}/{m.name}"
+        if rerun:
+            S.write_redone(result, path, source.where(F.col("tenant") == m.tenant))
+        else:
+            S.write_snapshots(result, path)
+        stored.append((m, path))
+
     by_source: dict[str, list[Metric]] = {}
     for m in metrics:
         if m.type == DAILY:
@@ -163,17 +176,13 @@ def run_metric_batch(sources: dict[str, DataFrame], metrics: Iterable[Metric], r
             long = one_pass_metrics(df, together, scope).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for i, m in enumerate(together):
-                    path = f"{root}/{m.name}"
-                    S.write_snapshots(_typed(long, df, i, m, scope), path)
-                    stored.append((m, path))
+                    store(_typed(long, df, i, m, scope), m, df)
             finally:
                 long.unpersist()
         for m in runnable:
             if m in together:
                 continue
-            path = f"{root}/{m.name}"
-            S.write_snapshots(base_metric(df.where(F.col("tenant") == m.tenant), m), path)
-            stored.append((m, path))
+            store(base_metric(df.where(F.col("tenant") == m.tenant), m), m, df)
     return stored
 
 
@@ -218,10 +227,28 @@ def metric_batch(
     customers = with_areas(customer_fact(spark, data_dir, work_dates))
     sources = _sources(account_fact(spark, data_dir, work_dates), customers, product_fact(spark, data_dir, work_dates))
     root = f"{store or new_run_dir(spark, 'metrics')}/metrics"
-    stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), root)
+    stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), root, rerun=store is not None)
     return _read_metric_counts(spark, stored)
 
 
+def metric_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every daily metric's stored snapshot on every date of its source, 0 included."""
+    accounts, products = account_fact(spark, data_dir), product_fact(spark, data_dir)
+    customers = with_areas(customer_fact(spark, data_dir))
+    root = new_run_dir(spark, "metrics")
+    stored = run_metric_batch(_sources(accounts, customers, products), _definitions(spark, data_dir, DAILY), root)
+    # The wide account fact has the dates of the account fact.
+    dated = _sources(accounts, customers, products, wide=accounts)
+    expected = None
+    for source in {m.source for m, _ in stored}:
+        names = [F.when(F.col("tenant") == m.tenant, F.lit(m.name)) for m, _ in stored if m.source == source]
+        days = dated[source].select("tenant", "work_date").distinct()
+        days = days.withColumn("index_name", F.explode(F.array_compact(F.array(*names))))
+        expected = days if expected is None else expected.unionByName(days)
+    counted = expected.join(_read_metric_counts(spark, stored), ["tenant", "index_name", "work_date"], "left")
+    return counted.select(F.col("tenant").alias("tenant_no"), "index_name", "work_date", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def daily_metrics_run(
     spark: SparkSession, data_dir: str, work_dates: Sequence[str] | None = None, store: str | None = None
 ) -> DataFrame:
@@ -241,7 +268,8 @@ def daily_metrics_run(
     customers = with_areas(keep(customer_fact(spark, data_dir, work_dates), CUSTOMER.name))
     products = keep(product_fact(spark, data_dir, work_dates), PRODUCT.name)
     wide = keep(wide_account(accounts, customers, products), WIDE_ACCOUNT)
-    stored = run_metric_batch(_sources(accounts, customers, products, wide), _definitions(spark, data_dir, DAILY), f"{run}/metrics")
+    sources = _sources(accounts, customers, products, wide)
+    stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), f"{run}/metrics", rerun=store is not None)
     return _read_metric_counts(spark, stored)
 
 

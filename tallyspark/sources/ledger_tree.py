@@ -168,14 +168,17 @@ def stage_tree(spark: SparkSession, root: str, out: str, encoding: str = "GB1803
 def fields_by_header(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line as a map from its own file's header names to its cells.
 
-    Cells beyond the header are dropped and missing ones are null.
+    Cells beyond the header are dropped and missing ones are null. Of columns with the
+    same name the leftmost counts.
     """
-    joined = lines.join(files.select("path", "header"), "path", "inner")
-    values = F.transform(F.col("header"), lambda _, i: F.try_element_at(F.col("cells"), i + 1))
+    names = files.select("path", F.array_distinct("header").alias("names"), "header")
+    places = F.transform("names", lambda name: F.array_position(F.col("header"), name).cast("int"))
+    joined = lines.join(names.select("path", "names", places.alias("places")), "path", "inner")
+    values = F.transform("places", lambda place: F.try_element_at(F.col("cells"), place))
     return joined.select(
         F.col("path").alias("source_file"),
         F.col("line_no").alias("source_row"),
-        F.map_from_arrays(F.col("header"), values).alias("fields"),
+        F.map_from_arrays(F.col("names"), values).alias("fields"),
     )
 
 

@@ -36,7 +36,9 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The stored table at ``path``, or ``None`` before the first batch wrote it."""
     try:
         return S.read_store(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

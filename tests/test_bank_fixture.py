@@ -1,5 +1,7 @@
 """A few bank rows: facts, star join, metrics, composites and filters."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,16 +81,14 @@ def test_composite_ratio_of_two_metrics(wide):
     assert {r.sex_value: round(r.avg, 6) for r in out.collect()} == {"1": 87.875, "2": 145.0}
 
 
-def test_boolean_filter_on_attributes(wide):
-    preds = (
-        Predicate("f_sex", "sex.value", "=", "'1'"),
-        Predicate("f_type", "prd_type.value", "!=", "'701'"),
-        Predicate("f_year", "data_dttm.year", "=", "'2024'"),
-        Predicate("f_month", "data_dttm.month", "!=", "'11'"),
-        Predicate("f_day", "data_dttm.day", "!=", "'13'"),
-    )
-    metric = Metric("0042", "detail", DAILY, "w", " f_sex & f_type&(f_year|f_nothing) & f_month&f_day", ("acc_no",), (), preds)
-    assert [r.acc_no for r in base_metric(wide, metric).collect()] == ["A-03"]
+@pytest.mark.parametrize("expression", ["p|q&r", "(p|q)&r", "p & gone | r", "((q))", "r&(p|(q&gone))|q&p"])
+def test_filter_expressions_follow_their_truth_table(spark, expression):
+    switches = [(a, b, c) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
+    rows = spark.createDataFrame(switches, "a int, b int, c int").select(F.struct("a").alias("s"), "b", "c")
+    named = {"p": Predicate("p", "s.a", "=", "1"), "q": Predicate("q", "b", ">", "0"), "r": Predicate("r", "c", "in", "(1, 7)")}
+    formula = expression.replace("&", " and ").replace("|", " or ")
+    expected = [x for x in switches if eval(formula, dict(zip("pqr", x), gone=0))]
+    assert sorted((x.s.a, x.b, x.c) for x in rows.where(row_filter(expression, named)).collect()) == expected
 
 
 def test_undefined_filter_name_is_false_and_empty_expression_keeps_all(wide):
@@ -104,19 +104,22 @@ def test_global_metric_keeps_scope_rows_when_nothing_passes(wide):
     assert len(rows) == 1 and rows[0].bal is None
 
 
-def test_calendar_filter_and_period_label(spark):
-    dates = ["20240115", "20240820", "20230820", "20231105", "20250820", "20240812"]
-    df = spark.createDataFrame([(d,) for d in dates], "d string").select(F.to_date("d", "yyyyMMdd").alias("work_date"))
-    preds = {
-        "y": Predicate("y", "year", "in", "2023,2024"),
-        "m": Predicate("m", "month", "notin", "11,01"),
-        "d": Predicate("d", "day", "notin", "12, 13"),
-    }
-    kept = df.where(calendar_filter("y&m&d", preds)).collect()
-    assert [r.work_date.strftime("%Y%m%d") for r in kept] == ["20240820", "20230820"]
-    # '&' binds tighter than '|': (y & d) | m, not y & (d | m).
-    assert df.where(calendar_filter("y&d|m", preds)).count() == 6
-    assert period_label([Predicate("a", "month", "=", "2"), Predicate("b", "year", "=", "2017")]) == "x-x-month=2-x-year=2017"
+@pytest.mark.parametrize(
+    "attribute,of",
+    [("quarter", lambda d: (d.month + 2) // 3), ("halfYear", lambda d: 1 + (d.month > 6)), ("day", lambda d: d.day), ("month", lambda d: d.month), ("year", lambda d: d.year)],
+)
+def test_calendar_filters_choose_the_days_of_a_calendar(spark, attribute, of):
+    start = date(2019, 12, 28)
+    days = [start + timedelta(n) for n in range(400)]
+    table = spark.createDataFrame([(d,) for d in days], "work_date date")
+    for op, values, passes in [("=", [2], lambda v: v == 2), ("!=", [1], lambda v: v != 1), ("in", [2, 4, 2020], {2, 4, 2020}.__contains__), ("notin", [3, 2019], lambda v: v not in (3, 2019))]:
+        chosen = calendar_filter("x", {"x": Predicate("x", attribute, op, ",".join(map(str, values)))})
+        assert sorted(r[0] for r in table.where(chosen).collect()) == [d for d in days if passes(of(d))]
+
+
+def test_period_labels_name_each_filtered_slot():
+    assert period_label([]) == "x-x-x-x-x"
+    assert period_label([Predicate("one", "quarter", "in", "1,3"), Predicate("two", "day", "!=", "31")]) == "day!=31-x-x-quarterin1,3-x"
 
 
 def test_calendar_values_compare_as_integers(spark):
