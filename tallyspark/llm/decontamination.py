@@ -199,6 +199,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
     """
     spark, kind, item_kind = docs.sparkSession, docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
     schema = f"key {kind}, item {item_kind}, similarity double, first_word long, n_words long"
+    item_type = benchmark.select(item_key).limit(0).toArrow().schema.field(0).type
     found = spark.createDataFrame([], schema)
     for index in _blocks(benchmark, item_key, item_text):
         shared = spark.sparkContext.broadcast(index)
@@ -208,9 +209,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
             for part in slices(batches, "text"):
                 rows = list(index.matches(part["text"], least))
                 keys = part["key"].take(pa.array([r[0] for r in rows], pa.int64()))
-                items = pa.array([index.keys[r[1]] for r in rows])
+                items = pa.array([index.keys[r[1]] for r in rows], item_type)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, items.cast(pa.int64()) if items.type == pa.null() and item_kind == "bigint" else items, pa.array([r[2] for r in rows], pa.float64()), pa.array([r[3] for r in rows], pa.int64()),
+                    [keys, items, pa.array([r[2] for r in rows], pa.float64()), pa.array([r[3] for r in rows], pa.int64()),
                      pa.array([int(index.lengths[r[1]]) for r in rows], pa.int64())], names=["key", "item", "similarity", "first_word", "n_words"])
 
         found = found.unionByName(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(search, schema))

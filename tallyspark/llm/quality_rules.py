@@ -110,13 +110,8 @@ def _judge(texts: pa.Array) -> dict[str, list]:
     return out
 
 
-def judge_quality(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: the columns in ``keep``, its counts and whether it is kept.
-
-    Rejected are texts of fewer than ten words, texts of which over a fifth of the words stand in
-    repeated five-word windows, and texts outside their compression band. A null text counts as
-    empty and is rejected. Repeated rows are judged alike, each for itself.
-    """
+def _judged(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
+    """Counts and verdicts, with the columns in ``keep`` as ``__k0``, ``__k1`` and so on."""
     source = docs.select(F.col(text).alias("__text"), *(F.col(c).alias(f"__k{i}") for i, c in enumerate(keep)))
     fields = [f"__k{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)]
     names = [f.split()[0] for f in SCHEMA.split(", ")]
@@ -129,13 +124,24 @@ def judge_quality(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
             [*kept, *(pa.array(judged[n], t) for n, t in zip(names, types))], names=[*(f"__k{i}" for i in range(len(keep))), *names]
         )
 
-    judged = source.mapInArrow(mapped("__text", make), ", ".join([*fields, SCHEMA]))
-    return judged.select(*(F.col(f"__k{i}").alias(c) for i, c in enumerate(keep)), *names)
+    return source.mapInArrow(mapped("__text", make), ", ".join([*fields, SCHEMA]))
+
+
+def judge_quality(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: the columns in ``keep``, its counts and whether it is kept.
+
+    Rejected are texts of fewer than ten words, texts of which over a fifth of the words stand in
+    repeated five-word windows, and texts outside their compression band. A null text counts as
+    empty and is rejected. Repeated rows are judged alike, each for itself.
+    """
+    judged = _judged(docs, text, keep)
+    return judged.select(*(F.col(f"__k{i}").alias(c) for i, c in enumerate(keep)), *judged.columns[len(keep) :])
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that pass, all columns unchanged."""
-    return judge_quality(docs, text, tuple(docs.columns)).where("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents that pass, all columns unchanged, whatever their names."""
+    kept = _judged(docs, text, tuple(docs.columns)).where("kept")
+    return kept.select(*(F.col(f"__k{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,76 @@ writing nor reading ever needs more than one of them and one text in memory.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from base64 import b64encode
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyspark.llm.arrow_text import slices
+from tallyspark.llm.byte_pairs import RankEncoder
 from tallyspark.llm.elias_fano import Boundaries, pack
-from tallyspark.llm.pretokens import encoder, read_definition
+from tallyspark.llm.pretokens import read_definition
 from tallyspark.session import new_run_dir
 
 #: A segment is closed once it holds so many bytes of ids.
 SEGMENT_BYTES = 4 << 20
 
 
+# The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _ranks(definition: dict) -> bytes | None:
+    """The definition as a rank file, if texts are split and merged just as by one; else nothing."""
+    model, split = definition["model"], definition.get("pre_tokenizer") or {}
+    plain = not any((definition.get("normalizer"), model.get("dropout"), model.get("byte_fallback"), model.get("ignore_merges"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")))
+    if not plain or model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    added = {t["content"] for t in definition.get("added_tokens", ())}
+    tokens = {t: i for t, i in model["vocab"].items() if t not in added}
+    if merged != sorted(set(merged)) or len(tokens) != 256 + len(merged):
+        return None
+    return b"\n".join(b64encode(bytes(_BYTES[c] for c in t)) + b" %d" % i for t, i in tokens.items())
+
+
+class TextEncoder:
+    """Packed ids of whole texts, the same as the tokenizers library's without added special tokens.
+
+    A byte-level definition with the usual split is encoded by its ranks, which takes a third of the time. Others, and texts that hold an
+    added token's string, are left to the library.
+    """
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.library, ranks = Tokenizer.from_str(definition), _ranks(json.loads(definition))
+        self.ranked = ranks and RankEncoder(ranks)
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, packed as ``dtype``."""
+        if self.ranked and not any(t in text for t in self.added):
+            return np.array(self.ranked.encode(text), self.dtype).tobytes()
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+
+@lru_cache(maxsize=2)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder per process and tokenizer definition."""
+    return TextEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0, key: str = "doc_id", text: str = "text") -> None:
     """Encode whole texts in ascending order of ``key`` and write them below ``path``.
 
@@ -37,7 +88,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0, key:
     kind = docs.schema[key].dataType.simpleString()
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(definition), TaskContext.get().partitionId()
+        encode, part = text_encoder(definition), TaskContext.get().partitionId()
         last, keys, ids, size, before = np.array(end, encode.dtype).tobytes(), [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
@@ -79,13 +130,15 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id", with_ids: b
         for batch in batches:
             for i in range(batch.num_rows):
                 start, width, keys, bounds, ids = (batch[c][i] for c in ("start", "width", "keys", "bounds", "ids"))
-                bounds = Boundaries(bounds.as_py()).values()
-                ids = np.frombuffer(ids.as_buffer(), f"<u{width.as_py()}").astype("<u4")
-                view, cuts = memoryview(ids).cast("B"), (4 * bounds).tolist()
-                sums = [zlib.crc32(view[a:b]) for a, b in zip(cuts, cuts[1:])]
-                out = [keys.values, pa.array(bounds[:-1] + start.as_py()), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
+                bounds, before, at = Boundaries(bounds.as_py()), start.as_py(), 0
+                ids, found = np.frombuffer(ids.as_buffer(), f"<u{width.as_py()}"), []
+                for n in range(1, len(bounds)):
+                    end = bounds.select(n)
+                    found.append((before + at, end - at, zlib.crc32(ids[at:end].astype("<u4").tobytes())))
+                    at = end
+                out = [keys.values, *(pa.array(column, pa.int64()) for column in zip(*found))]
                 if with_ids:
-                    out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int64))))
+                    out.append(pa.ListArray.from_arrays(pa.array(bounds.values(), pa.int32()), pa.array(ids.astype(np.int64))))
                 yield pa.RecordBatch.from_arrays(out, names=["key", "start", "n_tokens", "ids_crc32", "ids"][: len(out)])
 
     rows = stored.join(F.broadcast(starts), "part").select((F.col("start") + F.col("before")).alias("start"), "width", "keys", "bounds", "ids")

@@ -16,7 +16,9 @@ from tallyspark.llm import suffix_tree_model as M
 from tallyspark.llm.decontamination import drop_contaminated, find_items
 from tallyspark.llm.jaccard_join import drop_similar, similar_texts
 from tallyspark.llm.mixing import mix_sources, source_targets, with_copies
-from tallyspark.llm.token_store import read_tokens, write_tokens
+from tallyspark.llm.pretokens import read_definition
+from tallyspark.llm.quality_rules import keep_good_texts
+from tallyspark.llm.token_store import TextEncoder, read_tokens, write_tokens
 from tallyspark.llm.web_archive import capture_histories, write_archives
 from tallyspark.session import new_run_dir
 
@@ -217,3 +219,27 @@ def test_targets_match_a_rising_level_whatever_the_sizes(spark):
         got = [r.target for r in source_targets(rows).orderBy("source").collect()]
         assert got == pytest.approx(_filled(sizes, (1, 2, 3)), rel=1e-6, abs=1e-6), sizes
         assert sum(got) == pytest.approx(sum(sizes))
+
+
+def test_encoder_gives_the_library_ids_for_any_definition():
+    pick, signs = random.Random(5), ["word", " ", "  ", "\n", "don't", "é", "中文", "1", "<|endoftext|>", "\x00", "!?", "\u3000", "Ab"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(400)]
+    for name, ranked in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
+        encoder = TextEncoder(read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+        assert bool(encoder.ranked) == ranked
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
+def test_stages_take_any_column_names_item_types_and_empty_tables(spark):
+    item = " ".join(_prose(50))
+    rows = [(1, item, "en", "s", 5, 1, True, 0.5), (2, " ".join(_prose(60)), "en", "s", 5, 1, True, 0.5), (3, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long, key int, kept boolean, similarity double")
+    items = spark.createDataFrame([(7, item)], "item_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in find_items(docs, items).collect()] == [(1, 7)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3]
+    good = keep_good_texts(docs)
+    assert good.columns == docs.columns and sorted(map(tuple, good.collect())) == rows[:2]
+    none = docs.limit(0)
+    assert all(stage(none).collect() == [] for stage in (keep_good_texts, drop_similar, mix_sources, lambda d: drop_contaminated(d, items)))
+    assert find_items(docs, items.limit(0)).collect() == []
