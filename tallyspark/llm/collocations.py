@@ -27,8 +27,10 @@ from tallyspark.session import new_run_dir
 
 #: Bytes of text that a task reads, on average. They are one shard, unless more than so many distinct phrases have to be held.
 SHARD_BYTES, HELD_PHRASES = 128 << 20, 4_000_000
-#: Bytes of text looked at together.
-BLOCK_BYTES = 3 << 20
+#: Bytes of text looked at together, and phrases gathered from such blocks before they are added to a shard's counts.
+BLOCK_BYTES, GATHERED_PHRASES = 3 << 20, 2_000_000
+#: A shard's support, as a part of what is proportional to its size. Below 1, shards report more phrases but hide less, so fewer survive wrongly.
+LOWERED = 0.5
 #: Distinct surviving phrases whose texts a task holds before it hands on their counts.
 HELD_TEXTS = 400_000
 #: Bits in the table of surviving phrases.
@@ -109,7 +111,7 @@ def _survives(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _added(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising ``keys`` and their counts, with the phrases of one more block."""
+    """Rising ``keys`` and their counts, with more phrases."""
     more, n = np.unique(more, return_counts=True)
     at = np.searchsorted(keys, more)
     known = at < len(keys)
@@ -126,21 +128,25 @@ def _survivors(rows: DataFrame, support: int, total: int) -> np.ndarray:
 
         def shards(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...] = sizes) -> Iterator[pa.RecordBatch]:
             def found() -> pa.RecordBatch:
-                least = max(1, math.ceil(support * size / total))
+                least = max(1, math.ceil(LOWERED * support * size / total))
                 often, n = keys[counts >= least], counts[counts >= least].astype(np.int64) - (least - 1)
                 # The row without a phrase tells how often any phrase may have occurred here unseen.
                 return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(often.view(np.int64))]), pa.array(np.append(least - 1, n))], names=["phrase", "n"])
 
             new = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
-            keys, counts, size = new
+            (keys, counts, size), gathered = new, []
             for part in slices(batches, "text", BLOCK_BYTES):
                 pieces = Pieces(part)
-                keys, counts = _added(keys, counts, pieces.phrases(sizes, known.value))
+                gathered.append(pieces.phrases(sizes, known.value))
                 size += len(pieces.data)
-                if len(keys) > HELD_PHRASES:
-                    yield found()
-                    keys, counts, size = new
+                if sum(map(len, gathered)) > GATHERED_PHRASES:
+                    keys, counts = _added(keys, counts, np.concatenate(gathered))
+                    gathered = []
+                    if len(keys) > HELD_PHRASES:
+                        yield found()
+                        keys, counts, size = new
             if size:
+                keys, counts = _added(keys, counts, np.concatenate(gathered)) if gathered else (keys, counts)
                 yield found()
 
         folder = new_run_dir(spark, "phrases")
@@ -165,7 +171,7 @@ def count_phrases(docs: DataFrame, support: int = 100, text: str = "text", group
     """
     rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # Fewer shards mean a higher support in each, so small parts of the input are read together.
+    # Fewer shards mean a higher support in each and fewer counts to add up, so small parts of the input are read together.
     together = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, total // SHARD_BYTES))
     table = docs.sparkSession.sparkContext.broadcast(_survivors(together, support, total))
 
@@ -203,7 +209,7 @@ def count_phrases(docs: DataFrame, support: int = 100, text: str = "text", group
         if held:
             yield handed_on()
 
-    counted = rows.mapInArrow(counts, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    counted = together.mapInArrow(counts, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= support) | (F.col("size") == 0) & (F.col("n") > 0))
 
 

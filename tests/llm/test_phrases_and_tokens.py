@@ -47,6 +47,7 @@ def plain_collocations(rows, support, most, covered):
 def test_collocations_match_a_plain_count(spark, monkeypatch, held):
     monkeypatch.setattr(collocations, "HELD_PHRASES", held)
     monkeypatch.setattr(collocations, "HELD_TEXTS", held)
+    monkeypatch.setattr(collocations, "GATHERED_PHRASES", held)
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 400)
     rng, words = random.Random(4), ["new", "York", "city", "é", "中文", "of", "The", "the", "a\x0bb", "x.y", "end,"]
     texts = [rng.choice([" ", "  ", "\t"]).join(rng.choices(words, k=rng.randrange(40))) for _ in range(300)]
