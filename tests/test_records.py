@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyspark.plans import metric_runs
+from tallyspark.plans import metric_runs, store_jobs
 from tallyspark.session import new_run_dir
 from tallyspark.sources.ledger_tree import fields_by_header
 from tallyspark.sources.records import read_records, write_records
@@ -33,3 +33,15 @@ def test_summary_lists_every_metric_on_every_date_of_its_source(spark, small):
     assert {d: n for (t, m, d), n in rows.items() if (t, m) == ("0101", "bal_total")} == dict.fromkeys(dates["0101"], 1)
     stored = {(r.tenant, r.index_name, r.work_date): r.rows for r in metric_runs.metric_batch(spark, small).collect()}
     assert {k: n for k, n in rows.items() if n} == stored
+
+
+def test_exported_chunks_hold_the_rows_unchanged(spark):
+    # Texts made up for the test: line breaks, quotes and white space inside cells.
+    texts = ["a\nb", 'say "x"', " 中文\t", "", None, "1,2", "007", "\\"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").coalesce(1)
+    path = f"{new_run_dir(spark, 'test')}/chunks"
+    store_jobs.write_chunks(rows, path, 3)
+    back = store_jobs.read_chunks(spark, path, rows.schema)
+    assert sorted(map(tuple, back.collect())) == list(enumerate(texts))
+    sizes = [r["count"] for r in back.groupBy(F.col("_metadata.file_name").alias("file")).count().collect()]
+    assert sorted(sizes) == [2, 3, 3]
