@@ -177,17 +177,44 @@ def test_archives_round_trip(spark):
 
 
 def test_suffix_tree_is_a_distribution_and_learns():
-    texts = pa.array([" ".join(_prose(60)) for _ in range(200)])
-    keys, _ = M._sequences(texts)
-    levels = [np.unique(M._tail(keys, n + 1), return_counts=True) for n in range(M.DEPTH + 1)]
-    tree = M.SuffixTree(levels, len(keys))
-    for context in (0, int(keys[500]) >> 8, int(keys[-1]) >> 8, 0x7A7A7A7A7A):
+    keys, _ = M._sequences(pa.array([" ".join(_prose(60)) for _ in range(200)]))
+    counted = np.unique(keys, return_counts=True)
+    tree = M.SuffixTree(*counted, 3, M.DEPTH, M.SuffixTree(*counted, 0, 2, prune=False))
+    for context in (0, int(keys[500]) >> 8, int(keys[-1]) >> 8, 0x7A7A7A7A7A7A):
         after = np.array([context << 8 | b for b in range(256)], np.uint64)
         assert (10 ** tree.score(after)).sum() == pytest.approx(1, abs=1e-6)
     held_out, _ = M._sequences(pa.array([" ".join(_prose(60))]))
     assert tree.score(held_out).mean() > np.log10(1 / 20)
 
 
+def test_contexts_of_six_bytes_predict_what_shorter_ones_cannot():
+    # After "-house" comes "1", after "xhouse" comes "2".
+    keys, _ = M._sequences(pa.array(["-house1 xhouse2"] * 40))
+    counted = np.unique(keys, return_counts=True)
+    tree = M.SuffixTree(*counted, 0, M.DEPTH)
+    after = lambda text: int.from_bytes(text.encode(), "big")
+    one, other = 10 ** tree.score(np.array([after("-house1"), after("-house2")], np.uint64))
+    assert one > 0.95 and other < 0.05
+
+
+def test_texts_in_many_buckets_score_as_one_tree_does(spark, monkeypatch):
+    rows = [(i, " ".join(_prose(40)) if i % 9 else None) for i in range(120)]
+    train, _ = M._sequences(pa.array([t for i, t in rows if crc32(str(i).encode()) % 10]))
+    counted = np.unique(train, return_counts=True)
+    tree = M.SuffixTree(*counted, M.SHARED_DEPTH + 1, M.DEPTH, M.SuffixTree(*counted, 0, M.SHARED_DEPTH, prune=False))
+    monkeypatch.setattr(M, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(M, "ANSWERED_TOGETHER", 3)
+    found = {r.doc_id: r.score for r in M.score_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == pytest.approx({i: tree.score(M._sequences(pa.array([t], pa.string()))[0]).sum() for i, t in rows}, rel=1e-5)
+
+
+def test_no_texts_and_no_training_texts_are_scored(spark):
+    assert M.score_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    [row] = M.score_texts(spark.createDataFrame([(None, "ab")], "doc_id long, text string")).collect()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 2, 0, 0)
+    assert row.score == pytest.approx(-3 * math.log10(256))
+
+
 def test_scores_match_plain_counts(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     tokens = lambda t: (t or "").lower().split() + ["\n"]
