@@ -327,6 +327,13 @@ def calendar_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.select(F.col("tenant").alias("tenant_no"), F.explode(names).alias("index_name"), "work_date")
 
 
+def chosen_snapshot_dates(spark: SparkSession, data_dir: str, metric: Metric) -> list[str]:
+    """Account snapshot dates, as staged, that a period metric's calendar filter chooses; at most one for each calendar day."""
+    dates = table(spark, data_dir, "acct_snap").select("work_date", F.to_date("work_date", "yyyyMMdd").alias("day")).distinct()
+    chosen = dates.where(calendar_filter(metric.filter_exp, metric.predicate_map(), "day"))
+    return sorted(r.work_date for r in chosen.collect())
+
+
 # --- metrics ----------------------------------------------------------------------
 
 
@@ -361,9 +368,9 @@ POSITIVE_BALANCE_BY_PRODUCT_TYPE = Metric(
 )
 
 
-def positive_balance_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily total positive balance by product type, every tenant and date."""
-    wide = wide_account(account_fact(spark, data_dir), None, product_fact(spark, data_dir))
+def positive_balance_by_product_type(spark: SparkSession, data_dir: str, work_dates: list[str] | None = None) -> DataFrame:
+    """Daily total positive balance by product type, every tenant and date or those given."""
+    wide = wide_account(account_fact(spark, data_dir, work_dates), None, product_fact(spark, data_dir, work_dates))
     return base_metric(wide, POSITIVE_BALANCE_BY_PRODUCT_TYPE)
 
 
@@ -374,7 +381,8 @@ def non_negative_balance_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_daily_balance_second_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant 0205's period metric: largest daily positive-balance total per product type."""
-    daily = positive_balance_by_product_type(spark, data_dir).where(F.col("tenant") == SECOND_HALF_MAXIMUM.tenant)
+    dates = chosen_snapshot_dates(spark, data_dir, SECOND_HALF_MAXIMUM)
+    daily = positive_balance_by_product_type(spark, data_dir, dates).where(F.col("tenant") == SECOND_HALF_MAXIMUM.tenant)
     return period_metric(daily, SECOND_HALF_MAXIMUM)
 
 

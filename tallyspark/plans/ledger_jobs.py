@@ -355,8 +355,10 @@ def carry_forward_open_items(spark: SparkSession, data_dir: str, periods=CARRY_P
     store = f"{new_run_dir(spark, 'open_items')}/open_items"
     carried = None
     for i, period in enumerate(periods):
-        month_cond = (F.col("month") <= period) if i == 0 else (F.col("month") == period)
-        open_now = L.open_items_step(carried, ship.where(month_cond), settle, period)
+        new = F.col("month") <= period
+        if i:  # months between two periods are new as well
+            new &= F.col("month") > periods[i - 1]
+        open_now = L.open_items_step(carried, ship.where(new), settle, period)
         path = f"{store}/period={period}"
         open_now.write.mode("overwrite").parquet(path)
         carried = spark.read.schema(open_now.schema).parquet(path)

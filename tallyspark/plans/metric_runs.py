@@ -25,6 +25,7 @@ from tallyspark.functions.predicates import period_label
 from tallyspark.operators.composite import composite
 from tallyspark.operators.current import current_rows
 from tallyspark.operators.metrics import base_metric, metric_condition, period_metric
+from tallyspark.plans.bank_jobs import chosen_snapshot_dates
 from tallyspark.plans.facts import (
     ACCOUNT,
     CUSTOMER,
@@ -294,13 +295,13 @@ DECEMBER_AVERAGE_BY_PRODUCT_TYPE = Metric(
 def december_average_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant 0101's December 2024 average of daily positive balance by product type.
 
-    The daily metric is stored per date; the period metric reads only the December
-    folders of it (a partition filter) and is stored under its period label.
+    Only snapshots of the chosen dates are read. Their daily metric is stored per date, and the period metric under its period label.
     """
     daily, period = POSITIVE_BALANCE_BY_PRODUCT_TYPE, DECEMBER_AVERAGE_BY_PRODUCT_TYPE
     run = new_run_dir(spark, "period")
-    accounts = account_fact(spark, data_dir).where(F.col("tenant") == period.tenant)
-    wide = wide_account(accounts, None, product_fact(spark, data_dir))
+    dates = chosen_snapshot_dates(spark, data_dir, period)
+    accounts = account_fact(spark, data_dir, dates).where(F.col("tenant") == period.tenant)
+    wide = wide_account(accounts, None, product_fact(spark, data_dir, dates))
     daily_result = base_metric(wide, daily)
     path = f"{run}/metrics/{daily.name}"
     S.write_snapshots(daily_result, path)
@@ -317,9 +318,10 @@ def day_to_month_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     2024-12-31 per tenant.
     """
     run = new_run_dir(spark, "composite")
-    wide = wide_account(account_fact(spark, data_dir), customer_fact(spark, data_dir), None)
     m_day = Metric("*", "bal_by_sex", DAILY, "w_dept_acc", "", ("sex.value",), (("bal", "sum"),))
     m_month = Metric("*", "bal_by_sex_dec", PERIOD, "bal_by_sex", "m_dec&y_2024", ("sex_value",), (("bal", "avg"),), DECEMBER_2024)
+    dates = chosen_snapshot_dates(spark, data_dir, m_month)
+    wide = wide_account(account_fact(spark, data_dir, dates), customer_fact(spark, data_dir, dates), None)
     daily = base_metric(wide, m_day)
     S.write_snapshots(daily, f"{run}/metrics/{m_day.name}")
     stored_daily = S.read_store(spark, f"{run}/metrics/{m_day.name}", schema_of(daily))

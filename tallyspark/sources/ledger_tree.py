@@ -4,8 +4,7 @@ Spark has no workbook reader, and its CSV reader applies one header to every fil
 of a read and numbers no rows. Ledger folders mix headers from file to file and
 the reports need each line's position, so files are listed with the
 ``binaryFile`` source and decoded by ``mapInPandas``: each task decodes whole files
-(a spreadsheet is bounded in size), with Python's ``csv`` module for text and
-``zipfile`` with ``xml.etree`` for the first sheet of an ``.xlsx`` workbook.
+(a spreadsheet is bounded in size). Workbooks give their first sheet.
 
 The result has the shape of the ledger tables: files ``(path, header, error)``
 and lines ``(path, line_no, cells)``, paths relative to the root. Every value stays
@@ -18,86 +17,23 @@ from __future__ import annotations
 import csv
 import io
 import re
-import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import enable_legacy_charsets
+from tallyspark.sources.workbooks import sheet_rows
 
 DECODED_SCHEMA = "path string, line_no int, cells array<string>, error string"
 SPREADSHEET_GLOB = "*.{csv,xls,xlsx,CSV,XLS,XLSX}"
 
-_MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
 # The decoders run in executor Python workers; ship this module's code with the
 # tasks so the workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN_NS}t"))
-
-
-def _first_sheet_name(z: zipfile.ZipFile) -> str:
-    workbook = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    sheet = workbook.find(f"{_MAIN_NS}sheets/{_MAIN_NS}sheet")
-    rel_id = sheet.get(f"{_REL_NS}id")
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    return "xl/worksheets/sheet1.xml"
-
-
-def workbook_rows(data: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet of an ``.xlsx`` workbook, every cell as text."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in root.iter(f"{_MAIN_NS}si")]
-        sheet = ElementTree.fromstring(z.read(_first_sheet_name(z)))
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in sheet.iter(f"{_MAIN_NS}row"):
-        r_index = int(row.get("r")) if row.get("r") else len(rows) + 1
-        cells = rows.setdefault(r_index, {})
-        for c in row.iter(f"{_MAIN_NS}c"):
-            ref = _CELL_REF.match(c.get("r") or "")
-            col = _column_index(ref.group(1)) if ref else len(cells)
-            kind = c.get("t")
-            v = c.find(f"{_MAIN_NS}v")
-            if kind == "inlineStr":
-                is_node = c.find(f"{_MAIN_NS}is")
-                value = _text_of(is_node) if is_node is not None else None
-            elif kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            else:
-                value = v.text if v is not None else None
-            cells[col] = value
-    out = []
-    for r_index in range(1, max(rows, default=0) + 1):
-        cells = rows.get(r_index, {})
-        width = max(cells, default=-1) + 1
-        out.append([cells.get(i) for i in range(width)])
-    return out
-
-
 def csv_rows(data: bytes, encoding: str) -> list[list[str]]:
     text = data.decode(encoding)
     if text.startswith("\ufeff"):
@@ -124,7 +60,7 @@ def _decoder(root: str, encoding: str):
                 error = None
                 try:
                     if ext == "xlsx":
-                        rows = workbook_rows(bytes(content))
+                        rows = list(sheet_rows(bytes(content)))
                     elif ext == "xls":
                         error = "binary .xls workbooks are not readable"
                     else:
@@ -188,63 +124,3 @@ def header_audit(files: DataFrame) -> DataFrame:
     ext = F.substring_index(name, ".", -1)
     keep = name.contains(".") & ext.isin("csv", "xls", "xlsx") & ~F.substring_index(name, ".", 1).contains("~")
     return files.where(keep).select(F.col("path").alias("source_file"), F.col("header").alias("columns"))
-
-
-def _csv_line(cells) -> str:
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="").writerow(["" if c is None else c for c in cells])
-    return buf.getvalue()
-
-
-def _as_text_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch = batch.copy()
-        batch["text"] = [_csv_line(c if c is not None else []) for c in batch["cells"]]
-        yield batch[["source_file", "line_no", "text", "converted"]]
-
-
-def convert_to_csv(files: DataFrame, lines: DataFrame, out: str, encoding: str = "GB18030") -> None:
-    """Write every decoded file as CSV text (header, then lines) under ``out``.
-
-    Workbooks (not lock files) are converted from their first sheet; other files
-    pass through. Each source file gets its own output folder named after it, so
-    outputs of two sources never overwrite each other. No index column is added.
-    """
-    enable_legacy_charsets(files.sparkSession)
-    name = F.element_at(F.split("path", "/"), -1)
-    ext = F.substring_index(name, ".", -1)
-    converted = name.contains(".") & ext.isin("xls", "xlsx") & ~F.substring_index(name, ".", 1).contains("~")
-    header_rows = files.select("path", F.lit(0).alias("line_no"), F.col("header").alias("cells"))
-    rows = header_rows.unionByName(lines.select("path", "line_no", "cells"))
-    rows = rows.join(files.select("path", converted.alias("converted")), "path").withColumnRenamed("path", "source_file")
-    text = rows.mapInPandas(_as_text_lines, "source_file string, line_no int, text string, converted boolean")
-    (
-        text.repartition("source_file")
-        .sortWithinPartitions("source_file", "line_no")
-        .select("source_file", "converted", "text")
-        .write.mode("overwrite")
-        .partitionBy("source_file", "converted")
-        .option("encoding", encoding)
-        .option("sep", "\u0001")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .csv(out)
-    )
-
-
-def converted_file_rows(spark: SparkSession, out: str, encoding: str = "GB18030") -> DataFrame:
-    """Per converted output file: its source file, whether it was converted, data lines.
-
-    Records are counted with the CSV parser in multi-line mode, so a quoted cell
-    holding a line break stays one record.
-    """
-    enable_legacy_charsets(spark)
-    back = (
-        spark.read.schema("first string, source_file string, converted boolean")
-        .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("basePath", out)
-        .csv(out)
-    )
-    return back.groupBy("source_file", "converted").agg((F.count(F.lit(1)) - 1).alias("rows"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import normalize_key, parse_amount
 from tallyspark.operators import ledger as L
+from tallyspark.plans.ledger_jobs import carry_forward_open_items
 
 FILES = [
     ("ship/acme/a.csv", ["订单号", "qty"]),
@@ -113,3 +114,9 @@ def test_normalize_key(spark, raw, key):
 def test_parse_amount(spark, raw, value):
     df = spark.createDataFrame([(raw,)], "v string")
     assert df.select(parse_amount(F.col("v"))).collect()[0][0] == value
+
+
+def test_open_items_of_months_between_periods_are_carried(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    last = lambda df: sorted(tuple(r) for r in df.where("period = '202412'").select("source_file", "source_row").collect())
+    assert last(carry_forward_open_items(spark, data, ("202410", "202412"))) == last(carry_forward_open_items(spark, data))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.sources import ledger_tree as T
+from tallyspark.sources.workbooks import convert_to_csv, export_sheet
 
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -92,14 +93,58 @@ def test_fields_map_and_header_audit(tree):
     assert "ship/acme +co/~$a.csv" not in audited and "ship/acme +co/b.xlsx" in audited
 
 
-def test_conversion_writes_one_output_per_source(spark, tree):
-    files, lines = tree
-    out = f"{tempfile.mkdtemp(prefix='tally-converted-')}/csv"
-    T.convert_to_csv(files, lines, out)
-    got = {(r.source_file, r.converted): r.rows for r in T.converted_file_rows(spark, out).collect()}
-    assert got[("ship/acme +co/b.xlsx", True)] == 2
-    assert got[("ship/acme +co/a.csv", False)] == 4
-    assert got[("ship/acme +co/~$a.csv", False)] == 1
+def _write(root: str, files: dict[str, bytes]) -> str:
+    for name, data in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+    return root
+
+
+def _read(*path: str) -> bytes:
+    with open(os.path.join(*path), "rb") as f:
+        return f.read()
+
+
+def test_conversion_copies_csv_bytes_and_converts_workbooks(spark, tmp_path):
+    text = "订单号,地址\n\t007 ,\"two\nlines\"  \n008,x".encode("gb18030")
+    root = _write(f"{tmp_path}/in", {"a/货 1.csv": text, "a/b.xlsx": _workbook(), "a/b.xlsx.csv": b"k\r\n", "a/~$b.xlsx": b"lock", "a/none.csv": b""})
+    rows = convert_to_csv(spark, root, f"{tmp_path}/out").collect()
+    assert {(r.source_file, r.converted, r.rows) for r in rows} == {("a/货 1.csv", False, 2), ("a/b.xlsx", True, 2), ("a/b.xlsx.csv", False, 0), ("a/~$b.xlsx", False, 0)}
+    assert _read(tmp_path, "out/copied/a/货 1.csv") == text and _read(tmp_path, "out/copied/a/~$b.xlsx") == b"lock"
+    assert _read(tmp_path, "out/converted/a/b.xlsx.csv").decode("gb18030") == "订单号,备注\r\n007,gift\r\n,12.5\r\n"
+    assert sorted(os.listdir(tmp_path / "out/copied/a")) == ["b.xlsx.csv", "~$b.xlsx", "货 1.csv"]
+
+
+def _two_sheets(rows: list[list[str]]) -> bytes:
+    """A workbook with a cover and a sheet of the given rows; empty rows are left out of the file."""
+    cells = lambda row: "".join(f'<c t="inlineStr"><is><t xml:space="preserve">{c}</t></is></c>' for c in row)
+    sheet = lambda rows: f'<worksheet xmlns="{SHEET_NS}"><sheetData>' + "".join(f'<row r="{i}">{cells(r)}</row>' for i, r in enumerate(rows, 1) if r) + "</sheetData></worksheet>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{SHEET_NS}" xmlns:r="{REL_NS}"><sheets><sheet name="cover" r:id="a"/><sheet name="detail" r:id="b"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG_NS}"><Relationship Id="b" Target="/xl/two.xml"/><Relationship Id="a" Target="one.xml"/></Relationships>')
+        z.writestr("xl/one.xml", sheet([["about"]]))
+        z.writestr("xl/two.xml", sheet(rows))
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("sheet", ["detail", 1])
+def test_sheet_export_keeps_every_cell_in_order(spark, tmp_path, sheet):
+    lines = [["0012", " padded "], [], ["a,b", 'say "x"'], ["3", "two\nlines"], ["5", ""]]
+    root = _write(f"{tmp_path}/in", {"s/full.xlsx": _two_sheets([["no", "note"], *lines]), "s/bare.xlsx": _two_sheets([["no", "note"]]), "s/empty.xlsx": _two_sheets([])})
+    found = export_sheet(spark, root, f"{tmp_path}/out", sheet, lines=2).orderBy("first_row").collect()
+    assert [tuple(r) for r in found] == [("s/full.xlsx", 0, 2), ("s/full.xlsx", 2, 2), ("s/full.xlsx", 4, 1)]
+    back = [T.csv_rows(_read(tmp_path, f"out/s/full.xlsx/{r.first_row}.csv"), "gb18030") for r in found]
+    assert all(rows[0] == ["no", "note"] for rows in back)
+    assert [row for rows in back for row in rows[1:]] == [row or ["", ""] for row in lines]
+
+
+def test_a_workbook_without_the_sheet_is_named(spark, tmp_path):
+    root = _write(f"{tmp_path}/in", {"s/odd.xlsx": _workbook()})
+    with pytest.raises(Exception, match="odd.xlsx can't be exported: no sheet 'detail'"):
+        export_sheet(spark, root, f"{tmp_path}/out", "detail")
 
 
 def test_long_cells_keep_their_file():
