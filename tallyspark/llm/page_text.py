@@ -30,14 +30,18 @@ from tallyspark.session import new_run_dir
 #: A text is a host's template only if at least so many of its pages show it.
 TEMPLATE_PAGES = 10
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea|select|object)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<[a-zA-Z/!?][^<>]*>", re.S | re.I)
+# A quoted value may hold any sign.
+_TAG_REST = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+#: Comments; elements whose content is no markup, up to their end or the page's; ones that are left out whole if they are closed; other tags.
+_TOKEN = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(script|style|iframe|title|textarea)\b{_TAG_REST}>.*?(?:</\1\s*>|\Z)|<(noscript|template|svg|select|object)\b{_TAG_REST}(?<!/)>.*?</\2\s*>|<[a-zA-Z/!?]{_TAG_REST}>", re.S | re.I)
 _NAME = re.compile(r"</?\s*([a-zA-Z][a-zA-Z0-9-]*)")
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
-           "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr"}
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "noscript", "object", "select", "source", "svg", "template", "track", "wbr"}
+_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "noscript", "object", "q", "s", "samp", "select",
+           "small", "span", "strike", "strong", "sub", "sup", "svg", "td", "template", "th", "time", "tt", "u", "var", "wbr"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_NOT_MAIN = {"nav", "header", "footer", "aside", "form", "head", "button", "menu", "dialog"}
+_NOT_MAIN = {"nav", "header", "footer", "aside", "form", "head", "button", "menu", "dialog", "option", "optgroup"}
 #: Whole names in a class, id or role that mark what isn't the article.
 _ASIDE = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comments-area comment-list comment-respond complementary consent contentinfo cookie cookies
@@ -73,7 +77,7 @@ def parse(page: str) -> list[tuple[str, str, bool, bool]]:
         text(page[at : found.start()])
         at, tag = found.end(), found[0]
         name = _NAME.match(tag)
-        if found[1] or not name:
+        if found[1] or found[2] or not name:
             continue
         name = name[1].lower()
         if tag[1] == "/":
@@ -82,21 +86,25 @@ def parse(page: str) -> list[tuple[str, str, bool, bool]]:
                 del stack[depth:]
         elif name not in _VOID:
             if name not in _INLINE:
-                while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == name == "li") and not (stack[-1][1] or stack[-1][2]):
+                while stack and (stack[-1][0] in ("option", "optgroup") or (stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == name == "li") and not (stack[-1][1] or stack[-1][2])):
                     stack.pop()
             labels = " ".join(a or b or c for a, b, c in _LABEL.findall(tag)).lower().split()
             in_article, is_article = any(s[0] == "article" for s in stack), name in ("article", "main")
-            if is_article:
-                for around in stack:
-                    around[2] = False
+            for around in stack if is_article or name == "h1" else ():
+                around[1] &= around[0] != "form"  # a form around the whole page
+                around[2] &= not is_article
             stack.append([name, name in _NOT_MAIN and not (name == "header" and in_article), name not in ("body", "html") and not is_article and not _ASIDE.isdisjoint(labels)])
         if name not in _INLINE:
             out.append((name if tag[1] != "/" else "/" + name, "", False, ()))
         elif name in ("br", "td", "th"):
             out.append(("", " ", False, ()))
     text(page[at:])
-    # Only now is it known which marked elements contain an article.
-    return [(tag, piece, inside, bool(piece and tag) and not any(s[1] or s[2] for s in around)) for tag, piece, inside, around in out]
+    # Only now is it known which marked elements contain an article. If nothing else is left, the page's text is in its forms.
+    def marked(forms: bool) -> list[tuple[str, str, bool, bool]]:
+        return [(tag, piece, inside, bool(piece and tag) and not any(s[1] and (forms or s[0] != "form") or s[2] for s in around)) for tag, piece, inside, around in out]
+
+    found = marked(True)
+    return found if any(main for *_, main in found) else marked(False)
 
 
 def all_blocks(page: str) -> list[tuple[str, str, bool]]:

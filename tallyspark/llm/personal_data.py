@@ -2,7 +2,7 @@
 
 Patterns find e-mail and IP addresses, card numbers that pass the Luhn check, and international phone numbers. The
 field then labels everything in a text that looks like one of these. Its nodes are such candidates. Neighbours are linked,
-and so are distant ones that are the same or end in the same digits. Messages passed along the links make equal
+and so are distant ones that are the same or end in the same digits. What the patterns found is given. Messages passed along the links make equal
 things get equal labels, and so find what no pattern takes alone, such as a phone number without its country code.
 
 Weights are estimated piecewise: over all texts, it is counted how features and linked labels go together with what the
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tallyspark.llm.arrow_text import slices
 
 KINDS = ("email", "ip", "card", "phone")
 _LABELS = ("none", *KINDS)
+#: Evidence, in nats, of a pattern for what it found.
+_SURE = 50.0
 
 _ANY = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -106,15 +109,28 @@ def _field(text: str) -> _Field:
 
 
 def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(a < span[1] and span[0] < b for a, b in others)
+    """Whether a span meets any of the others, which are in order and apart from each other."""
+    before = bisect_left(others, (span[1],))
+    return before > 0 and others[before - 1][1] > span[0]
+
+
+def _labels_of(field: _Field, found: dict[str, list[Span]]) -> list[str]:
+    """What the patterns say about each candidate."""
+    return [next((k for k in KINDS if _overlaps(s, found[k])), "none") for s in field.spans]
 
 
 def _evidence(text: str) -> Iterator[tuple[str, str, str]]:
-    """(what, value, labels) for each feature and link, labelled by the patterns."""
+    """(what, value, labels) for each feature and link, labelled by the patterns.
+
+    What they miss but find elsewhere in the text counts as found: so the field learns what such things look like.
+    """
     field = _field(text)
     if field.spans:
         found = pattern_spans(text)
-        labels = [next((k for k in KINDS if _overlaps(s, found[k])), "none") for s in field.spans]
+        labels, same = _labels_of(field, found), [link[1:] for link in field.links if link[0] == "same"]
+        for a, b in [*same, *((j, i) for i, j in reversed(same))]:
+            if labels[b] == "none":
+                labels[b] = labels[a]
         for label, features in zip(labels, field.features):
             yield "label", "", label
             yield from ((str(i), f, label) for i, f in enumerate(features))
@@ -140,9 +156,10 @@ class SkipChainField:
             n /= n.sum()
             self.links[kind] = np.log(n / np.outer(n.sum(0), n.sum(0)))
 
-    def label(self, field: _Field, rounds: int = 10) -> list[str]:
-        """The most probable label of each candidate."""
+    def label(self, field: _Field, found: list[str], rounds: int = 10) -> list[str]:
+        """The most probable label of each candidate; those that the patterns found keep theirs."""
         own = np.array([self.prior + sum(self.weights.get((str(i), f), self.unseen) for i, f in enumerate(fs)) for fs in field.features])
+        own[[i for i, k in enumerate(found) if k != "none"], [_LABELS.index(k) for k in found if k != "none"]] += _SURE
         if field.links:
             a = np.array([i for _, i, _ in field.links] + [j for _, _, j in field.links])
             b = np.array([j for _, _, j in field.links] + [i for _, i, _ in field.links])
@@ -165,9 +182,8 @@ class SkipChainField:
         base, field = pattern_spans(text), _field(text)
         more = {k: list(v) for k, v in base.items()}
         if field.spans:
-            taken = [s for v in base.values() for s in v]
-            for span, label in zip(field.spans, self.label(field)):
-                if label != "none" and not _overlaps(span, taken):
+            for span, label in zip(field.spans, self.label(field, _labels_of(field, base))):
+                if label != "none" and not any(_overlaps(span, v) for v in base.values()):
                     more[label].append(span)
         return base, {k: sorted(v) for k, v in more.items()}
 

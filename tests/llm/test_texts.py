@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from tallyspark.llm import quality_rules
 from tallyspark.llm.arrow_text import find_words, shingles
 from tallyspark.llm.elias_fano import Boundaries, pack
 from tallyspark.llm.page_text import align, blocks, extract_text, stream, template_texts
-from tallyspark.llm.personal_data import KINDS, luhn, pattern_spans
+from tallyspark.llm.personal_data import KINDS, SkipChainField, _evidence, luhn, pattern_spans
 from tallyspark.llm.pretokens import encoder, read_definition
 from tallyspark.llm.quality_rules import judge_quality
 from tallyspark.llm.web_archive import merge_runs
@@ -117,6 +119,19 @@ def test_class_names_never_take_the_article_away(page):
     assert blocks(page + '<div class="wide sidebar">Links</div>')[-1][1] in ("Story", "goes on")
 
 
+@pytest.mark.parametrize("page,texts", [
+    ('<p><svg class="icon"/>Story</p><p>goes on</p>', ["Story", "goes on"]),
+    ('<p>Look <svg><text>icon</text></svg>here</p>', ["Look here"]),
+    ('<div><select><option>A<option>B<p>Story</p></div>', ["Story"]),
+    ('<form action="/page"><div><p>Story</p></div></form>', ["Story"]),
+    ('<form><h1>Title</h1><p>Story</p></form><form><input><p>Send</p></form>', ["Title", "Story"]),
+    ('<p>A <a title="x > y" href="/">link</a></p><p id=\'a>b\'>2 < 3</p>', ["A link", "2 < 3"]),
+    ('<p title="open>Story</p>', ["Story"]),
+])
+def test_markup_never_takes_text_away_nor_stays_in_it(page, texts):
+    assert [t for _, t in blocks(page)] == texts
+
+
 def test_wrappers_keep_what_all_pages_share():
     page = lambda n: f"<article><h1>Title {n}</h1><p>Text {n}</p><blockquote>House style</blockquote>" + "<ul><li>x</li></ul>" * (n % 2) + "</article>"
     wrapper = stream(page(0))
@@ -143,3 +158,21 @@ def test_loser_tree_merges_any_number_of_runs():
     for k in range(9):
         runs = [sorted((str(pick.randrange(5)), "", pick.randrange(9)) for _ in range(pick.randrange(6))) for _ in range(k)]
         assert list(merge_runs(runs)) == sorted(e for r in runs for e in r)
+
+
+def test_a_number_gets_the_label_of_its_distant_repeat():
+    # Made-up numbers: phones with and without their country code, and orders that look like the latter.
+    pick, far = random.Random(4), "some words in between " * 20
+    digits = lambda: f"{pick.randrange(1000, 9999)} {pick.randrange(1000, 9999)}"
+    texts = [f"Call +49 30 {(n := digits())}. {far} Or 030 {n} at night." for _ in range(30)] + [f"Order 030 {digits()} came. {far} Order 030 {digits()} did not." for _ in range(200)]
+    counts = Counter(e for t in texts for e in _evidence(t))
+    field = SkipChainField(counts)
+    assert [len(field.spans(t)[1]["phone"]) for t in texts] == [2] * 30 + [0] * 200
+    assert field.spans(texts[0])[0]["phone"] == pattern_spans(texts[0])["phone"]
+
+
+def test_very_many_finds_in_one_text_take_no_longer_each():
+    text = " ".join(f"user{i}@mail.example" for i in range(100_000))
+    started = time.monotonic()
+    base, more = SkipChainField(Counter(_evidence(text))).spans(text)
+    assert len(base["email"]) == len(more["email"]) == 100_000 and time.monotonic() - started < 60
