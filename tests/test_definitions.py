@@ -5,8 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from tallyspark.plans.composites import MetricResults, run_composite
-from tallyspark.plans.facts import load_fact_from
-from tallyspark.plans.landed_runs import run_landed
+from tallyspark.plans.facts import ACCOUNT, ACCOUNT_MAPPING, PRODUCT, PRODUCT_MAPPING, load_fact_from
+from tallyspark.plans.landed_runs import _seen, _versions, run_landed, touched_snapshots
 from tallyspark.session import new_run_dir
 from tallyspark.specs import (
     DAILY, PERIOD, Composite, CompositeInput, Metric, Predicate, composites_from_tables, facts_from_tables,
@@ -111,3 +111,21 @@ def test_runs_redo_only_what_landed_and_empty_what_a_correction_empties(spark):
         stored = spark.read.schema("bal double, prd_type_value string, tenant string, work_date date").parquet(f"{store}/current")
         assert [(r.work_date.day, r.prd_type_value, r.bal) for r in stored.collect()] == [(1, "A", 80.0)]
     assert rows(run_landed(accounts, products, new_run_dir(spark, "test"), work_dates=["20241202"])) == [(2, 2, "A", 5.0)]
+
+
+def test_runs_see_the_product_of_their_day_and_shuffle_no_repeated_accounts(spark):
+    columns = "tenant string, work_date string, loaded_at timestamp"
+    accounts = spark.createDataFrame(
+        [(str(n), 1.0, "c", p, None, "t", "20241201", datetime(2024, 12, 2)) for n, p in enumerate("pppq")],
+        f"acc_no string, bal double, cust_no string, prd_no string, dttm string, {columns}")
+    products = spark.createDataFrame(
+        [("p", kind, "1", None, None, "t", "20241201", datetime(2024, 12, day, hour)) for day, hour, kind in [(3, 1, "A"), (5, 1, "B"), (5, 2, "C"), (5, 2, "C")]],
+        f"prd_no string, prd_type string, dh_flag string, duration string, dttm string, {columns}")
+    got = run_landed(accounts, products, new_run_dir(spark, "test"))
+    assert sorted((r.run_date.day, r.prd_type_value or "", r.bal) for r in got.collect()) == [(2, "", 4.0), (3, "", 1.0), (3, "A", 3.0), (5, "", 1.0), (5, "C", 3.0)]
+
+    touched = touched_snapshots([accounts, products])
+    seen = _seen(_versions(accounts, touched, ACCOUNT, ACCOUNT_MAPPING), _versions(products, touched, PRODUCT, PRODUCT_MAPPING), touched)
+    plan = seen._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert seen.count() == 12 and "Join" in plan[1] and "__run_date" in plan[1]  # accounts are repeated by the last join
+    assert "BroadcastHashJoin" in plan[1]
