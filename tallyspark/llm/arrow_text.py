@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that one slice holds at least before it is handed on; a longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+#: Bytes of text that one slice holds at most, unless a single text is longer. Arrays over its bytes and words take about a hundred times as much.
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -92,23 +92,29 @@ def _may_link(x: bytes, y: bytes, n: int, m: int, percent: int) -> bool:
     return 100 * most >= percent * (n + m - most)
 
 
+def _repeated(tokens: np.ndarray) -> pa.RecordBatch:
+    """(token, n) for those that occur twice or more; sorts ``tokens`` in place, so that no copy is made."""
+    tokens.sort()
+    same = np.concatenate([[False], tokens[1:] == tokens[:-1], [False]])
+    first, last = np.flatnonzero(same[1:] & ~same[:-1]), np.flatnonzero(same[:-1] & ~same[1:])
+    return pa.RecordBatch.from_arrays([pa.array(tokens[first].view(np.int64)), pa.array(last - first + 1)], names=["token", "n"])
+
+
 def _frequent_tokens(docs: DataFrame, size: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that repeat most within parts of the corpus: their sorted hashes, and a level that rises with their number."""
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-
-        def counted() -> pa.RecordBatch:
-            token, count = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(token[count > 1].view(np.int64)), pa.array(count[count > 1])], names=["token", "n"])
-
+        held, n = np.empty(COUNTED_TOGETHER, np.uint64), 0
         for part in slices(batches, "text"):
-            held.append(token_sets(part["text"], size)[0])
-            n += len(held[-1])
-            if n >= COUNTED_TOGETHER:
-                yield counted()
-                held, n = [], 0
-        if held:
-            yield counted()
+            tokens = token_sets(part["text"], size)[0]
+            while len(tokens):
+                now = tokens[: len(held) - n]
+                held[n : n + len(now)] = now
+                tokens, n = tokens[len(now) :], n + len(now)
+                if n == len(held):
+                    yield _repeated(held)
+                    n = 0
+        if n:
+            yield _repeated(held[:n])
 
     counts = docs.select("text").mapInArrow(repeated, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).where("n > 2")
     counts.select("token", F.floor(8 * F.log2("n")).cast("int").alias("level")).write.parquet(folder)

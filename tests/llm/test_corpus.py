@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -11,8 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontamination
+from tallyspark.llm import decontamination, jaccard_join
 from tallyspark.llm import suffix_tree_model as M
+from tallyspark.llm.arrow_text import slices
 from tallyspark.llm.decontamination import drop_contaminated, find_items
 from tallyspark.llm.jaccard_join import drop_similar, similar_texts
 from tallyspark.llm.mixing import mix_sources, source_targets, with_copies
@@ -270,3 +272,16 @@ def test_stages_take_any_column_names_item_types_and_empty_tables(spark):
     none = docs.limit(0)
     assert all(stage(none).collect() == [] for stage in (keep_good_texts, drop_similar, mix_sources, lambda d: drop_contaminated(d, items)))
     assert find_items(docs, items.limit(0)).collect() == []
+
+
+def test_counting_shingles_takes_little_memory_beyond_the_texts():
+    words = np.random.default_rng(3).integers(0, 50_000, (4000, 200)).astype(str)
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(row) for row in words])], names=["text"])
+    tracemalloc.start()
+    found = [jaccard_join.token_sets(part["text"], 5)[0] for part in slices([texts], "text")]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, found)) == 4000 * 196 and peak < 60 << 20
+
+    tokens = np.array([5, 1, 5, 9, 1, 5, 7], np.uint64)
+    assert jaccard_join._repeated(tokens).to_pydict() == {"token": [1, 5], "n": [2, 3]}
