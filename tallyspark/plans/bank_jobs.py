@@ -25,8 +25,9 @@ from tallyspark.plans.facts import (
     PRODUCT_MAPPING,
     account_fact,
     customer_fact,
+    load_and_store,
     product_fact,
-    store_fact,
+    store_wide_account,
     table,
     wide_account,
     wide_account_fact,
@@ -159,25 +160,25 @@ def custom_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_account_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the account fact per tenant and date and read it back."""
-    return store_fact(account_fact(spark, data_dir), new_run_dir(spark, "facts"), ACCOUNT.name)
+    return load_and_store(spark, data_dir, ACCOUNT, new_run_dir(spark, "facts"))
 
 
 def load_customer_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer fact (ages as of each snapshot date) and read it back."""
-    return store_fact(customer_fact(spark, data_dir), new_run_dir(spark, "facts"), CUSTOMER.name)
+    return load_and_store(spark, data_dir, CUSTOMER, new_run_dir(spark, "facts"))
 
 
 def load_product_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product fact per tenant and date and read it back."""
-    return store_fact(product_fact(spark, data_dir), new_run_dir(spark, "facts"), PRODUCT.name)
+    return load_and_store(spark, data_dir, PRODUCT, new_run_dir(spark, "facts"))
 
 
 def load_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three facts and report the rows stored per fact and snapshot."""
     root = new_run_dir(spark, "facts")
     out = None
-    for fact, build in ((ACCOUNT, account_fact), (CUSTOMER, customer_fact), (PRODUCT, product_fact)):
-        stored = store_fact(build(spark, data_dir), root, fact.name)
+    for fact in (ACCOUNT, CUSTOMER, PRODUCT):
+        stored = load_and_store(spark, data_dir, fact, root)
         counts = stored.groupBy("tenant", "work_date").agg(F.count(F.lit(1)).alias("rows"))
         counts = counts.select(F.lit(fact.name).alias("fact"), "tenant", "work_date", "rows")
         out = counts if out is None else out.unionByName(counts)
@@ -187,10 +188,8 @@ def load_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_account_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide account fact under its own name and read it back."""
     root = new_run_dir(spark, "facts")
-    accounts = store_fact(account_fact(spark, data_dir), root, ACCOUNT.name)
-    customers = store_fact(customer_fact(spark, data_dir), root, CUSTOMER.name)
-    products = store_fact(product_fact(spark, data_dir), root, PRODUCT.name)
-    return store_fact(wide_account(accounts, customers, products), root, "w_dept_acc")
+    accounts, customers, products = (load_and_store(spark, data_dir, f, root) for f in (ACCOUNT, CUSTOMER, PRODUCT))
+    return store_wide_account(accounts, customers, products, root)
 
 
 def star_join_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,10 @@ from tallyspark.plans.facts import (
     WIDE_ACCOUNT,
     account_fact,
     customer_fact,
+    load_and_store,
     product_fact,
     schema_of,
-    store_fact,
+    store_wide_account,
     table,
     wide_account,
 )
@@ -259,16 +260,17 @@ def daily_metrics_run(
     """
     run = store or new_run_dir(spark, "daily")
 
-    def keep(fact: DataFrame, name: str) -> DataFrame:
-        kept = store_fact(fact, f"{run}/facts", name)
+    facts = f"{run}/facts"
+
+    def chosen(kept: DataFrame) -> DataFrame:
         if work_dates is None:
             return kept
         return kept.where(F.col("work_date").isin([datetime.strptime(d, "%Y%m%d").date() for d in work_dates]))
 
-    accounts = keep(account_fact(spark, data_dir, work_dates), ACCOUNT.name)
-    customers = with_areas(keep(customer_fact(spark, data_dir, work_dates), CUSTOMER.name))
-    products = keep(product_fact(spark, data_dir, work_dates), PRODUCT.name)
-    wide = keep(wide_account(accounts, customers, products), WIDE_ACCOUNT)
+    accounts = chosen(load_and_store(spark, data_dir, ACCOUNT, facts, work_dates))
+    customers = with_areas(chosen(load_and_store(spark, data_dir, CUSTOMER, facts, work_dates)))
+    products = chosen(load_and_store(spark, data_dir, PRODUCT, facts, work_dates))
+    wide = chosen(store_wide_account(accounts, customers, products, facts))
     sources = _sources(accounts, customers, products, wide)
     stored = run_metric_batch(sources, _definitions(spark, data_dir, DAILY), f"{run}/metrics", rerun=store is not None)
     return _read_metric_counts(spark, stored)
